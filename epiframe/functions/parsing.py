@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from epiframe.functions.columns import ColumnOrName, as_column
 
-# Integer text: optional sign and ASCII digits, blanks around it ignored.
-INT_TEXT_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 # A report date: four-digit year, month and day of one or two digits, separated by slashes.
 REPORT_DATE_PATTERN = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
 REPORT_DATE_FORMAT = "yyyy/M/d"
@@ -33,10 +31,10 @@ def int_text(col: ColumnOrName) -> Column:
 
     Accepted: an optional sign and ASCII digits, with blanks around them. Rejected
     (null): empty text, decimals such as ``1.0``, words, non-ASCII digits and values
-    outside the signed 32-bit range.
+    outside the signed 32-bit range. This is exactly what a strict ``try_cast`` to
+    ``int`` accepts, so no pattern match is needed.
     """
-    digits = F.regexp_extract(as_column(col), INT_TEXT_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    return as_column(col).try_cast("int")
 
 
 def is_int_text(col: ColumnOrName) -> Column:
@@ -52,23 +50,24 @@ def parse_report_date(col: ColumnOrName) -> Column:
     ``2020-04-14`` or ``14.04.2020``, impossible days and empty text give null.
     """
     head = F.substring(as_column(col), 1, 10)
-    parsed = F.try_to_date(head, REPORT_DATE_FORMAT)
-    return F.when(head.rlike(REPORT_DATE_PATTERN) & (F.year(parsed) >= 1), parsed)
+    return F.when(head.rlike(REPORT_DATE_PATTERN), F.try_to_date(head, REPORT_DATE_FORMAT))
 
 
-def derive_group_id(sex: ColumnOrName, age_group: ColumnOrName) -> Column:
-    """Demographic group id from the sex letter and the age label.
+def age_digit_runs(age_group: ColumnOrName) -> Column:
+    """The maximal runs of ASCII digits in an age label, as an array of text."""
+    return F.regexp_extract_all(as_column(age_group), F.lit(DIGIT_RUN_PATTERN), 0)
 
-    The id is the lower-cased sex followed by the band read from the label's runs of
-    ASCII digits: two runs give ``first_second`` as written, a single run gives the
-    open top band ``80_pl``, and any other label makes the whole id ``-1``. A null sex
-    or label gives null. Whether the id names a real group is checked elsewhere.
+
+def group_id_from_runs(sex: ColumnOrName, age_group: ColumnOrName, runs: ColumnOrName) -> Column:
+    """Group id from the sex letter and the digit runs of the age label.
+
+    Split from :func:`derive_group_id` so that a projection can compute the runs once
+    and refer to them three times.
     """
-    sex_c, age_c = as_column(sex), as_column(age_group)
-    runs = F.regexp_extract_all(age_c, F.lit(DIGIT_RUN_PATTERN), 0)
-    n_runs = F.size(runs)
+    sex_c, age_c, runs_c = as_column(sex), as_column(age_group), as_column(runs)
+    n_runs = F.size(runs_c)
     band = (
-        F.when(n_runs == 2, F.concat(F.get(runs, 0), F.lit("_"), F.get(runs, 1)))
+        F.when(n_runs == 2, F.concat(F.get(runs_c, 0), F.lit("_"), F.get(runs_c, 1)))
         .when(n_runs == 1, F.lit(OPEN_BAND_SUFFIX))
     )
     return (
@@ -78,6 +77,17 @@ def derive_group_id(sex: ColumnOrName, age_group: ColumnOrName) -> Column:
     )
 
 
+def derive_group_id(sex: ColumnOrName, age_group: ColumnOrName) -> Column:
+    """Demographic group id from the sex letter and the age label.
+
+    The id is the lower-cased sex followed by the band read from the label's runs of
+    ASCII digits: two runs give ``first_second`` as written, a single run gives the
+    open top band ``80_pl``, and any other label makes the whole id ``-1``. A null sex
+    or label gives null. Whether the id names a real group is checked elsewhere.
+    """
+    return group_id_from_runs(sex, age_group, age_digit_runs(age_group))
+
+
 def merge_district_range(
     district: ColumnOrName,
     low: int = CAPITAL_BOROUGH_RANGE[0],

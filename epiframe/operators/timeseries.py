@@ -39,6 +39,20 @@ def key_date_grid(keys: DataFrame, bounds: DataFrame, date_col: str = "date") ->
     return keys.select(*keys.columns, F.explode(calendar_days(bounds)).alias(date_col))
 
 
+CUBE_MEASURES = ("cases", "deaths", "recoveries")
+
+
+def daily_cube(facts: DataFrame, measures: Sequence[str] = CUBE_MEASURES) -> DataFrame:
+    """Report facts summed per district, demographic group and report day.
+
+    Columns: district_id, group_id, date and the measures as bigint. Only combinations
+    that occur in the facts appear (a day whose reports all count zero still does).
+    """
+    return facts.groupBy("district_id", "group_id", F.col("report_date").alias("date")).agg(
+        *[F.sum(m).cast("bigint").alias(m) for m in measures]
+    )
+
+
 def daily_sums(
     facts: DataFrame,
     keys: Sequence[str],

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.functions import (
-    derive_group_id,
     int_text,
     merge_district_range,
     parse_report_date,
     positive_or_zero,
 )
+from epiframe.functions.parsing import age_digit_runs, group_id_from_runs
 from epiframe.operators.keys import first_per_key, first_reason
 
 # Reject reasons of the feed quarantine, in the order they are checked.
@@ -63,11 +63,13 @@ def normalize_feed(feed: DataFrame) -> DataFrame:
     reason (``bad_date``, ``bad_district``, ``bad_count`` or null).
     """
     object_id = F.col(feed.columns[0]).cast("bigint")
-    typed = feed.select(
+    # The digit runs are computed in their own projection so they are evaluated once.
+    with_runs = feed.select("*", age_digit_runs("age_group").alias("_age_runs"))
+    typed = with_runs.select(
         F.col("line_no").cast("bigint").alias("line_no"),
         object_id.alias("object_id"),
         int_text("district_code").alias("district_code"),
-        derive_group_id("sex", "age_group").alias("group_id"),
+        group_id_from_runs("sex", "age_group", "_age_runs").alias("group_id"),
         parse_report_date("report_date").alias("report_date"),
         int_text("n_cases").alias("n_cases"),
         int_text("n_deaths").alias("n_deaths"),

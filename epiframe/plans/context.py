@@ -2,22 +2,40 @@
 
 ``CaseData`` wraps the raw inputs and derives, lazily and at most once per instance,
 the dimension tables and the validated feed that the reports and share jobs need.
-Dimension tables are bounded by the reference files they come from; their broadcast
-hint is applied only after counting those files proves the bound.
+Dimension tables come from the small reference files. Each is materialised once in
+the executors' storage and counted; the count proves its size before it is hinted for
+broadcast, and every later join reads the stored copy instead of re-deriving it. Lost
+blocks are recomputed from the lineage, so executor loss only costs time.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.operators import dimensions as dims
 from epiframe.operators.keys import BROADCAST_ROW_LIMIT, broadcast_if_bounded
+from epiframe.operators.timeseries import daily_cube
 from epiframe.plans.ingest import FeedLoad, load_feed
+from epiframe.sources.store import materialize
 from epiframe.sources.inputs import RawInputs
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has task slots.
+
+    A feed stored as one unsplittable block would otherwise be parsed and validated by a
+    single task. A large feed arrives in many splits and is left untouched, so this
+    costs a shuffle only where the input is small.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 class CaseData:
     """Raw inputs plus their derived dimensions and validated feed."""
 
@@ -32,24 +50,18 @@ class CaseData:
 
     # -------------------------------------------------------------- size checks
 
-    @cached_property
-    def reference_rows(self) -> int:
-        """Largest row count among the reference files (a Parquet count reads only metadata).
+    def small(self, df: DataFrame) -> DataFrame:
+        """Materialise a table derived from the reference files and hint it for broadcast.
 
-        Every dimension table has at most this many rows, times twelve for the unpivoted
-        population, which is what licenses broadcasting them.
+        The hint is given only when the counted rows fit ``broadcast_limit``; a larger
+        table is released again and joined by shuffle instead.
         """
-        i = self.inputs
-        return max(
-            i.postal_codes.count(),
-            i.population_wide.count() * len(dims.population_columns()),
-            i.demographic_groups.count(),
-            i.hospital_beds.count(),
-        )
-
-    def small(self, df: DataFrame) -> DataFrame:
-        """Broadcast-hint a table derived from the reference files, if their size allows."""
-        return broadcast_if_bounded(df, self.reference_rows, self.broadcast_limit)
+        stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = stored.count()
+        if rows > self.broadcast_limit:
+            stored.unpersist()
+            return df
+        return broadcast_if_bounded(stored, rows, self.broadcast_limit)
 
     # -------------------------------------------------------------- dimensions
 
@@ -81,8 +93,18 @@ class CaseData:
 
     @cached_property
     def feed(self) -> FeedLoad:
-        return load_feed(self.inputs.case_feed, self.districts, self.groups)
+        return load_feed(spread(self.inputs.case_feed), self.districts, self.groups)
 
     @property
     def facts(self) -> DataFrame:
         return self.feed.facts
+
+    @cached_property
+    def cube(self) -> DataFrame:
+        """Accepted reports summed per district, group and day, stored once.
+
+        Bounded by districts x groups x calendar days whatever the feed size, so every
+        report and share job reads this small table instead of the feed; the feed is
+        scanned, validated and deduplicated exactly once per instance.
+        """
+        return materialize(daily_cube(self.facts))

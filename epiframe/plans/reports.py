@@ -11,10 +11,10 @@ Semantics, in the order that defines them:
    filter they also need a population row in a selected group.
 5. Only then keep the days within ``[date_from, date_to]`` and sum to the level.
 
-Plan: the facts are aggregated once to one row per district and day (a map-side
-combined aggregate, so the only large shuffle is of partial sums), joined to the
-eligible districts (a size-checked broadcast), and rolled up to the level *before*
-gap filling and windowing. Running totals and roll-ups are both sums, so this equals
+Plan: the input is the accepted reports already summed per district, group and day
+(a table bounded by the dimensions and the calendar, built once from the feed by a
+map-side combined aggregate). It is joined to the eligible districts (a size-checked
+broadcast) and rolled up to the level *before* gap filling and windowing. Running totals and roll-ups are both sums, so this equals
 the district-level definition while windowing only level x day rows. Because later
 days never change earlier running totals, the grid stops at ``date_to``; in daily mode
 it also starts at ``date_from``.
@@ -39,6 +39,8 @@ LEVEL_KEYS = {
 }
 # Internal key that gives the national series one group of its own.
 _NATION_KEY = "_nation"
+# The non-null column identifying a series at each level; names ride along.
+SERIES_ID = {"nation": _NATION_KEY, "state": "state_code", "district": "district_id"}
 
 
 def _as_date(value, name: str) -> dt.date | None:
@@ -86,7 +88,7 @@ def eligible_districts(
 
 
 def case_report(
-    facts: DataFrame,
+    cube: DataFrame,
     districts: DataFrame,
     states: DataFrame,
     groups: DataFrame,
@@ -105,6 +107,9 @@ def case_report(
     dates are ``datetime.date`` or ``YYYY-MM-DD`` text; ages are integers; ``sex`` is
     ``m`` or ``w``. A blank value means no restriction.
 
+    ``cube`` is :func:`epiframe.operators.timeseries.daily_cube` of the accepted
+    reports: their counts per district, group and day.
+
     Columns: the level's keys, date, cases, deaths, recoveries, total_population and,
     with an age or sex filter, target_population. Rows are ordered by keys, then date.
     """
@@ -122,18 +127,15 @@ def case_report(
     eligible = eligible_districts(districts, states, population, selected)
 
     keys = list(LEVEL_KEYS[level]) or [_NATION_KEY]
+    series_id = SERIES_ID[level]
     if level == "nation":
         eligible = eligible.withColumn(_NATION_KEY, F.lit(0))
 
-    # One aggregation of the facts: per district, group and day (bounded by the
-    # dimensions and the calendar). The calendar bounds come from it, unfiltered.
-    per_day = facts.groupBy("district_id", "group_id", F.col("report_date").alias("date")).agg(
-        *[F.sum(m).alias(m) for m in MEASURES]
-    )
-    bounds = date_bounds(per_day, "date")
-    counted = per_day if selected is None else per_day.join(selected.select("group_id"), "group_id", "left_semi")
-    at_level = counted.join(eligible.select("district_id", *keys), "district_id", "inner")
-    daily = at_level.groupBy(*keys, "date").agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
+    # The calendar bounds come from all reports, whatever the filters.
+    bounds = date_bounds(cube, "date")
+    counted = cube if selected is None else cube.join(selected.select("group_id"), "group_id", "left_semi")
+    at_level = counted.join(eligible.select("district_id", series_id), "district_id", "inner")
+    daily = at_level.groupBy(series_id, "date").agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
 
     population_cols = [F.sum("total_population").cast("bigint").alias("total_population")]
     if filtered:
@@ -148,9 +150,9 @@ def case_report(
     days = F.when(start <= stop, F.sequence(start, stop))
     grid = level_rows.select(*level_rows.columns, F.explode(days).alias("date"))
 
-    series = gap_fill(grid, daily, keys, MEASURES)
+    series = gap_fill(grid, daily, [series_id], MEASURES)
     if cumulative:
-        series = running_totals(series, keys, MEASURES)
+        series = running_totals(series, [series_id], MEASURES)
     if date_from is not None:
         series = series.where(F.col("date") >= F.lit(date_from))
     if date_to is not None:

@@ -6,8 +6,8 @@ cover the whole country: every accepted report counts, whatever its district. Wi
 group's cases in the period and t all cases, ``case_share = g / (t + offset)``; the
 offset defaults to 0 for cumulative shares (null when t = 0) and 1 otherwise.
 
-Plan: the facts are aggregated once per group and day; everything after that is bounded
-by groups x calendar days. The day total is a window sum over the groups of a day.
+Plan: the input is the accepted reports' counts per district, group and day; everything
+after it is bounded by groups x calendar days. The day total is a window sum over the groups of a day.
 """
 
 from __future__ import annotations
@@ -22,12 +22,13 @@ MODES = ("cumulative", "trailing", "daily")
 DEFAULT_OFFSET = {"cumulative": 0, "trailing": 1, "daily": 1}
 
 
-def daily_group_counts(facts: DataFrame, groups: DataFrame) -> DataFrame:
+def daily_group_counts(cube: DataFrame, groups: DataFrame) -> DataFrame:
     """Cases per group and calendar day (0 if none), with the day's total over all groups.
 
+    ``cube`` holds the accepted reports' counts per district, group and day.
     Columns: date, group_id, group_cases, total_cases.
     """
-    per_day = facts.groupBy("group_id", F.col("report_date").alias("date")).agg(
+    per_day = cube.groupBy("group_id", "date").agg(
         F.sum("cases").cast("bigint").alias("group_cases")
     )
     bounds = date_bounds(per_day, "date")
@@ -65,7 +66,7 @@ def trailing_group_counts(counts: DataFrame, days: int = 7) -> DataFrame:
 
 
 def case_shares(
-    facts: DataFrame,
+    cube: DataFrame,
     groups: DataFrame,
     population_shares: DataFrame,
     mode: str = "daily",
@@ -80,7 +81,7 @@ def case_shares(
         raise ValueError(f"mode must be one of {list(MODES)}, got {mode!r}")
     if offset is None:
         offset = DEFAULT_OFFSET[mode]
-    counts = daily_group_counts(facts, groups)
+    counts = daily_group_counts(cube, groups)
     if mode == "cumulative":
         period = cumulative_group_counts(counts).select(
             "date", "group_id", F.col("cases").alias("g"), F.col("total_cases").alias("t")

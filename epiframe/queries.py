@@ -9,12 +9,16 @@ that publish tables write them under the session's shared checkpoint folder
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.functions import (
     CAPITAL_BOROUGH_RANGE,
+    CAPITAL_DISTRICT,
     derive_group_id as group_id_of,
     int_text,
     merge_district_range as merged_district,
@@ -25,9 +29,11 @@ from epiframe.functions import (
 from epiframe.operators import dimensions as dims
 from epiframe.operators import timeseries as ts
 from epiframe.operators.validation import project_feed_columns, rename_id_column as renamed_feed
-from epiframe.plans import reports, shares
+from epiframe.plans import publish, reports, shares
 from epiframe.plans.context import CaseData
-from epiframe.plans.ingest import RejectedLinesError
+from epiframe.sources import jdbc
+from epiframe.sources.csv import write_csv
+from epiframe.sources.store import TableStore, ensure_shared_folder
 
 MEASURES = reports.MEASURES
 
@@ -174,19 +180,6 @@ def casts_and_date_math(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def load_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted reports, but only if no line at all is rejected; else an error.
-
-    Every line is checked before anything would be written; the error reports how many
-    lines were rejected.
-    """
-    data = _data(spark, folder)
-    rejected = data.feed.rejects.count()
-    if rejected:
-        raise RejectedLinesError(rejected)
-    return data.facts
-
-
 # ------------------------------------------------------------------ dimensions
 
 
@@ -287,7 +280,7 @@ def join_geography(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _bounds(data: CaseData) -> DataFrame:
-    return ts.date_bounds(data.facts)
+    return ts.date_bounds(data.cube, "date")
 
 
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,14 +301,14 @@ def key_date_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_district_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sums per district and day over days that have reports."""
-    return ts.daily_sums(_data(spark, folder).facts, ["district_id"], MEASURES)
+    return ts.daily_sums(_data(spark, folder).cube, ["district_id"], MEASURES, date_col="date")
 
 
 def gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sums for every stored district and calendar day, zeros where none."""
     data = _data(spark, folder)
-    daily = ts.daily_sums(data.facts, ["district_id"], MEASURES)
-    grid = ts.key_date_grid(data.districts.select("district_id"), ts.date_bounds(daily, "date"))
+    daily = ts.daily_sums(data.cube, ["district_id"], MEASURES, date_col="date")
+    grid = ts.key_date_grid(data.districts.select("district_id"), _bounds(data))
     return ts.gap_fill(grid, daily, ["district_id"], MEASURES)
 
 
@@ -329,7 +322,7 @@ def cumulative_by_district(spark: SparkSession, folder: str) -> DataFrame:
 
 def _report(spark: SparkSession, folder: str, **params) -> DataFrame:
     data = _data(spark, folder)
-    return reports.case_report(data.facts, data.districts, data.states, data.groups, data.population, **params)
+    return reports.case_report(data.cube, data.districts, data.states, data.groups, data.population, **params)
 
 
 def case_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,13 +371,13 @@ def rollup_by_level(spark: SparkSession, folder: str) -> DataFrame:
 def daily_group_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Cases per group and calendar day with the day's total."""
     data = _data(spark, folder)
-    return shares.daily_group_counts(data.facts, data.groups)
+    return shares.daily_group_counts(data.cube, data.groups)
 
 
 def cumulative_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """Running cases per group over the calendar."""
     data = _data(spark, folder)
-    counts = shares.daily_group_counts(data.facts, data.groups)
+    counts = shares.daily_group_counts(data.cube, data.groups)
     return shares.cumulative_group_counts(counts).select("date", "group_id", "cases")
 
 
@@ -395,7 +388,7 @@ def cumulative_total(spark: SparkSession, folder: str) -> DataFrame:
     rows as the calendar has days.
     """
     data = _data(spark, folder)
-    counts = shares.daily_group_counts(data.facts, data.groups)
+    counts = shares.daily_group_counts(data.cube, data.groups)
     per_day = counts.groupBy("date").agg(F.sum("group_cases").cast("bigint").alias("cases"))
     return ts.running_totals(per_day, [], ["cases"]).select("date", "cases")
 
@@ -403,7 +396,7 @@ def cumulative_total(spark: SparkSession, folder: str) -> DataFrame:
 def trailing_7d_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Cases of the day and six days before, per group and in total."""
     data = _data(spark, folder)
-    return shares.trailing_group_counts(shares.daily_group_counts(data.facts, data.groups), 7)
+    return shares.trailing_group_counts(shares.daily_group_counts(data.cube, data.groups), 7)
 
 
 def date_band_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,7 +408,7 @@ def date_band_join(spark: SparkSession, folder: str) -> DataFrame:
 def join_share_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and group with population: daily cases, day total and population share."""
     data = _data(spark, folder)
-    counts = shares.daily_group_counts(data.facts, data.groups)
+    counts = shares.daily_group_counts(data.cube, data.groups)
     return counts.join(dims.population_share(data.population), "group_id", "inner").select(
         "date", "group_id", "group_cases", "total_cases", "population_share"
     )
@@ -423,7 +416,7 @@ def join_share_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 def _shares(spark: SparkSession, folder: str, mode: str) -> DataFrame:
     data = _data(spark, folder)
-    return shares.case_shares(data.facts, data.groups, dims.population_share(data.population), mode=mode)
+    return shares.case_shares(data.cube, data.groups, dims.population_share(data.population), mode=mode)
 
 
 def case_share_cumulative(spark: SparkSession, folder: str) -> DataFrame:
@@ -454,9 +447,165 @@ def series_by_group(spark: SparkSession, folder: str) -> DataFrame:
 def share_ratio(spark: SparkSession, folder: str, group_id: str = "w80_pl") -> DataFrame:
     """Daily share of one group with and without one added to the denominator."""
     data = _data(spark, folder)
-    counts = shares.daily_group_counts(data.facts, data.groups).where(F.col("group_id") == group_id)
+    counts = shares.daily_group_counts(data.cube, data.groups).where(F.col("group_id") == group_id)
     return counts.select(
         "date",
         ratio("group_cases", "total_cases", 1).alias("share_plus_one"),
         ratio("group_cases", "total_cases", 0).alias("share_plain"),
     )
+
+
+# ------------------------------------------------------------------ stored tables
+
+
+def _store(spark: SparkSession, folder: str, with_facts: bool = False, with_hospitals: bool = False):
+    """A fresh store holding the dimensions (and, if asked, facts and hospitals)."""
+
+    inputs = _data(spark, folder).inputs
+    store = publish.open_store(TableStore.in_shared_folder(spark))
+    publish.build_dimensions(store, inputs)
+    if with_hospitals:
+        publish.load_hospitals(store, _hospital_fields(inputs.hospital_beds))
+    if with_facts:
+        publish.ingest_reports(store, inputs.case_feed)
+    return store
+
+
+def _hospital_fields(hospital_beds: DataFrame) -> DataFrame:
+    """Fields one, three and four of the hospital statistics, taken by position."""
+    cols = hospital_beds.columns
+    return hospital_beds.select(
+        "line_no",
+        F.col(cols[1]).alias("district_code"),
+        F.col(cols[3]).alias("hospitals"),
+        F.col(cols[4]).alias("beds"),
+    )
+
+
+def build_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the six dimension tables, parents first; rows per written table."""
+
+    store = publish.open_store(TableStore.in_shared_folder(spark))
+    return publish.build_dimensions(store, _data(spark, folder).inputs)
+
+
+def ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the feed and publish one fact row per accepted report; the published facts."""
+    return _store(spark, folder, with_facts=True).table("report_facts")
+
+
+def load_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the feed only if no line is rejected; otherwise fail, writing nothing.
+
+    Every line is checked before anything is written; the error reports how many lines
+    were rejected, and previously published facts stay readable.
+    """
+
+    store = _store(spark, folder)
+    return publish.ingest_reports(store, _data(spark, folder).inputs.case_feed, strict=True)
+
+
+def drop_sentinel_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hospital statistics lines whose hospital count is not the not-reported sign."""
+
+    return publish.hospital_lines(_hospital_fields(_data(spark, folder).inputs.hospital_beds))
+
+
+def load_hospitals(spark: SparkSession, folder: str) -> DataFrame:
+    """Hospitals and beds per district, loaded all or nothing."""
+    return _store(spark, folder, with_hospitals=True).table("hospitals")
+
+
+def create_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare the stored tables with their keys, fill them, and describe each one.
+
+    One row per declared table: name, typed columns, primary key, foreign keys with
+    their delete rule, and the row count after the dimension build, hospital load and
+    feed ingest.
+    """
+
+    store = _store(spark, folder, with_facts=True, with_hospitals=True)
+    declared = store.create_tables(publish.TABLES)
+    counts = [
+        store.table(spec.name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(spec.name).alias("table_name"), "rows")
+        for spec in publish.TABLES
+    ]
+    return declared.join(reduce(DataFrame.unionByName, counts), "table_name")
+
+
+def sql_query(spark: SparkSession, folder: str) -> DataFrame:
+    """A user's SQL over the stored tables and measure views: cases and deaths per state."""
+    store = _store(spark, folder, with_facts=True)
+    return store.sql(
+        """
+        SELECT s.state_code, s.state_name,
+               COALESCE(SUM(c.n), 0) AS cases, COALESCE(SUM(d.n), 0) AS deaths
+        FROM report_facts f
+        JOIN districts k ON k.district_id = f.district_id
+        JOIN states s ON s.state_code = k.state_code
+        LEFT JOIN cases c ON c.report_id = f.report_id
+        LEFT JOIN deaths d ON d.report_id = f.report_id
+        GROUP BY s.state_code, s.state_name
+        ORDER BY s.state_code
+        """
+    )
+
+
+def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete the capital's district with everything depending on it; remaining facts."""
+
+    store = _store(spark, folder, with_facts=True, with_hospitals=True)
+    publish.delete_rows(store, "districts", F.col("district_id") == CAPITAL_DISTRICT)
+    return store.table("report_facts")
+
+
+def delete_state_blocked(spark: SparkSession, folder: str) -> DataFrame:
+    """Try to delete the capital's state, which districts refer to; the states afterwards.
+
+    The delete is refused before any table changes, so the stored states are unchanged.
+    """
+
+    store = _store(spark, folder)
+    state = store.table("districts").where(F.col("district_id") == CAPITAL_DISTRICT).select("state_code")
+    try:
+        publish.delete_rows(store, "states", F.col("state_code").isin(*[r[0] for r in state.collect()]))
+    except publish.ReferencedRowsError:
+        pass
+    else:
+        raise RuntimeError("deleting a referenced state was not refused")
+    return store.table("states")
+
+
+def jdbc_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the districts to a relational database table and read them back.
+
+    The database is an embedded one inside the job's own JVM; on a cluster, pass the
+    URL of a shared database to :mod:`epiframe.sources.jdbc` instead.
+    """
+    districts = _data(spark, folder).districts
+    url = jdbc.embedded_url(f"epiframe_{uuid.uuid4().hex[:8]}")
+    jdbc.write_jdbc(districts, url, "DISTRICTS", driver=jdbc.EMBEDDED_DRIVER)
+    back = jdbc.read_jdbc(spark, url, "DISTRICTS", driver=jdbc.EMBEDDED_DRIVER)
+    return back.select(
+        F.col("district_id").cast("int").alias("district_id"),
+        F.col("state_code").cast("string").alias("state_code"),
+        F.col("district_name").cast("string").alias("district_name"),
+    )
+
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the one-week state report as a CSV file with a header; the file read back."""
+    report = case_report_state_week(spark, folder)
+    base = ensure_shared_folder(spark)
+    target = os.path.join(base.removeprefix("file:"), f"export-{uuid.uuid4().hex[:12]}")
+    path = write_csv(report, target, order_by=["state_code", "state_name", "date"])
+    return spark.read.csv(
+        path,
+        header=True,
+        schema=(
+            "state_code string, state_name string, date date, cases bigint, deaths bigint, "
+            "recoveries bigint, total_population bigint, target_population bigint"
+        ),
+        quote='"',
+        escape='"',
+    )
