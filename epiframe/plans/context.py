@@ -2,17 +2,16 @@
 
 ``CaseData`` wraps the raw inputs and derives, lazily and at most once per instance,
 the dimension tables and the validated feed that the reports and share jobs need.
-Dimension tables come from the small reference files. Each is materialised once in
-the executors' storage and counted; the count proves its size before it is hinted for
-broadcast, and every later join reads the stored copy instead of re-deriving it. Lost
-blocks are recomputed from the lineage, so executor loss only costs time.
+Dimension tables come from the small reference files. Each is computed once, written
+by a reliable checkpoint to the shared folder and counted; the count proves its size
+before it is hinted for broadcast, and every later join reads the stored copy instead
+of re-deriving it, also after an executor is lost.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.operators import dimensions as dims
@@ -51,17 +50,14 @@ class CaseData:
     # -------------------------------------------------------------- size checks
 
     def small(self, df: DataFrame) -> DataFrame:
-        """Materialise a table derived from the reference files and hint it for broadcast.
+        """Store a table derived from the reference files once and hint it for broadcast.
 
-        The hint is given only when the counted rows fit ``broadcast_limit``; a larger
-        table is released again and joined by shuffle instead.
+        The table is checkpointed to the shared folder (its lineage then starts at the
+        stored rows) and counted; the hint is given only when the count fits
+        ``broadcast_limit``, otherwise it is joined by shuffle.
         """
-        stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = stored.count()
-        if rows > self.broadcast_limit:
-            stored.unpersist()
-            return df
-        return broadcast_if_bounded(stored, rows, self.broadcast_limit)
+        stored = materialize(df)
+        return broadcast_if_bounded(stored, stored.count(), self.broadcast_limit)
 
     # -------------------------------------------------------------- dimensions
 
