@@ -438,3 +438,40 @@ HOSPITALS_KEPT_LINES_SQL = (
     "SELECT line_no, district_code, hospitals, beds FROM hospital_beds "
     "WHERE hospitals IS NULL OR hospitals <> '-'"
 )
+
+_FEED_TEXT_COLUMNS = (
+    "state_id", "state_name", "district_name", "age_group", "sex", "n_cases", "n_deaths",
+    "report_date", "district_code", "data_as_of", "new_case", "ref_date", "n_recovered", "is_onset",
+)
+RENAMED_FEED_SQL = f"SELECT object_id AS report_id, {', '.join(_FEED_TEXT_COLUMNS)}, line_no FROM case_feed"
+PROJECTED_FEED_SQL = (
+    "SELECT object_id, district_code, sex, age_group, report_date, n_cases, n_deaths, n_recovered, line_no "
+    "FROM case_feed"
+)
+# Text read back from a CSV file: an empty field may come back as null.
+FEED_AS_TEXT_SQL = (
+    "SELECT CAST(object_id AS VARCHAR) AS object_id, "
+    + ", ".join(f"NULLIF({c}, '') AS {c}" for c in _FEED_TEXT_COLUMNS)
+    + ", CAST(line_no AS VARCHAR) AS line_no FROM case_feed"
+)
+HOSPITAL_FIELDS_SQL = (
+    "SELECT line_no, NULLIF(district_code, '') AS district_code, NULLIF(hospitals, '') AS hospitals, "
+    "NULLIF(beds, '') AS beds FROM hospital_beds"
+)
+HOSPITALS_SQL = f"""
+SELECT {_int('district_code')} AS district_id, {_int('hospitals')} AS hospitals, {_int('beds')} AS beds
+FROM hospital_beds WHERE hospitals IS NULL OR hospitals <> '-'"""
+HOSPITALS_TWICE_SQL = f"SELECT * FROM ({HOSPITALS_SQL}) UNION ALL SELECT * FROM ({HOSPITALS_SQL})"
+FACTS_WITHOUT_CAPITAL_SQL = with_base("SELECT * FROM facts WHERE district_id <> 11000")
+DIMENSION_ROW_COUNTS_SQL = with_base(f""",
+dim_counts AS (
+  SELECT 'states' AS table_name, count(*) AS rows, 1 AS pos FROM states
+  UNION ALL SELECT 'districts', count(*), 2 FROM districts
+  UNION ALL SELECT 'postal_areas', count(*), 3 FROM ({POSTAL_AREAS_SQL})
+  UNION ALL SELECT 'district_postal', count(*), 4 FROM (
+    SELECT DISTINCT {_int('community_code')} AS district_id, {_int('zipcode')} AS postal_code FROM postal_codes
+    WHERE {_int('zipcode')} IS NOT NULL AND {_int('community_code')} IN (SELECT district_id FROM districts))
+  UNION ALL SELECT 'demographic_groups', count(*), 5 FROM groups
+  UNION ALL SELECT 'population', count(*), 6 FROM population
+)
+SELECT table_name, rows FROM dim_counts ORDER BY pos""")
