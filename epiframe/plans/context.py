@@ -2,16 +2,17 @@
 
 ``CaseData`` wraps the raw inputs and derives, lazily and at most once per instance,
 the dimension tables and the validated feed that the reports and share jobs need.
-Dimension tables come from the small reference files. Each is computed once, written
-by a reliable checkpoint to the shared folder and counted; the count proves its size
-before it is hinted for broadcast, and every later join reads the stored copy instead
-of re-deriving it, also after an executor is lost.
+Dimension tables come from the small reference files. Each is computed once, kept in
+executor storage and counted; the count proves its size before it is hinted for
+broadcast, and every later join reads the stored copy instead of re-deriving it. The
+daily cube of the feed, whose lineage is long, is checkpointed to the shared folder.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.operators import dimensions as dims
@@ -52,12 +53,17 @@ class CaseData:
     def small(self, df: DataFrame) -> DataFrame:
         """Store a table derived from the reference files once and hint it for broadcast.
 
-        The table is checkpointed to the shared folder (its lineage then starts at the
-        stored rows) and counted; the hint is given only when the count fits
-        ``broadcast_limit``, otherwise it is joined by shuffle.
+        The table is kept in executor storage (memory, spilling to disk) and counted;
+        the hint is given only when the count fits ``broadcast_limit``, otherwise the
+        storage is released and the table is joined by shuffle. Its lineage is a few
+        small reference files, so lost blocks are cheap to recompute.
         """
-        stored = materialize(df)
-        return broadcast_if_bounded(stored, stored.count(), self.broadcast_limit)
+        stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = stored.count()
+        if rows > self.broadcast_limit:
+            stored.unpersist()
+            return df
+        return broadcast_if_bounded(stored, rows, self.broadcast_limit)
 
     # -------------------------------------------------------------- dimensions
 

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from epiframe.operators.keys import first_per_key
+from epiframe.sources.store import materialize
 from epiframe.operators.validation import (
     REASON_DUPLICATE_ID,
     check_references,
@@ -77,7 +78,10 @@ def start_ingest_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     feed = reader.load(source)
-    lines = check_references(normalize_feed(feed), F.broadcast(districts), F.broadcast(groups))
+    # Static sides are checkpointed so the streaming plan only sees their stored rows.
+    lines = check_references(
+        normalize_feed(feed), F.broadcast(materialize(districts)), F.broadcast(materialize(groups))
+    )
 
     def trigger(writer):
         return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
