@@ -66,13 +66,10 @@ def group_id_from_runs(sex: ColumnOrName, age_group: ColumnOrName, runs: ColumnO
     """
     sex_c, age_c, runs_c = as_column(sex), as_column(age_group), as_column(runs)
     n_runs = F.size(runs_c)
-    band = (
-        F.when(n_runs == 2, F.concat(F.get(runs_c, 0), F.lit("_"), F.get(runs_c, 1)))
-        .when(n_runs == 1, F.lit(OPEN_BAND_SUFFIX))
-    )
     return (
         F.when(sex_c.isNull() | age_c.isNull(), F.lit(None).cast("string"))
-        .when(band.isNotNull(), F.concat(F.lower(sex_c), band))
+        .when(n_runs == 2, F.concat(F.lower(sex_c), F.get(runs_c, 0), F.lit("_"), F.get(runs_c, 1)))
+        .when(n_runs == 1, F.concat(F.lower(sex_c), F.lit(OPEN_BAND_SUFFIX)))
         .otherwise(F.lit(UNKNOWN_GROUP_ID))
     )
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.operators.dimensions import SEXES, filter_demographics, target_population, total_population
-from epiframe.operators.timeseries import date_bounds, gap_fill, running_totals
+from epiframe.operators.timeseries import date_bounds, gap_fill, running_totals, trailing_sums
 
 MEASURES = ("cases", "deaths", "recoveries")
 # Output keys of each level, in output and sort order.
@@ -163,3 +163,32 @@ def case_report(
     return series.select(*out_keys, "date", *MEASURES, *population_names).orderBy(
         *[F.col(k).asc_nulls_last() for k in out_keys], F.col("date").asc()
     )
+
+
+def incidence(
+    cube: DataFrame,
+    districts: DataFrame,
+    states: DataFrame,
+    groups: DataFrame,
+    population: DataFrame,
+    days: int = 7,
+    per: int = 100_000,
+) -> DataFrame:
+    """Trailing-window case incidence per eligible district and calendar day.
+
+    ``cases_7d`` sums the district's daily cases over the day and the ``days - 1``
+    days before it (fewer at the start of the calendar); ``incidence`` is that sum per
+    ``per`` inhabitants of the district's total population, null where the population
+    is zero or unknown. Rows are ordered by state, district and date.
+    """
+    daily = case_report(cube, districts, states, groups, population, level="district", cumulative=False)
+    per_day = daily.select(*LEVEL_KEYS["district"], "date", "cases", "total_population")
+    summed = trailing_sums(per_day, ["district_id"], ["cases"], days=days, suffix="_window")
+    rate = F.try_divide(
+        F.col("cases_window").cast("double") * F.lit(float(per)), F.col("total_population").cast("double")
+    )
+    out = summed.select(
+        *LEVEL_KEYS["district"], "date", F.col("cases_window").alias("cases_7d"), "total_population",
+        F.when(F.col("total_population") > 0, rate).alias("incidence"),
+    )
+    return out.orderBy(*[F.col(k).asc_nulls_last() for k in LEVEL_KEYS["district"]], "date")

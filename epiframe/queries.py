@@ -609,3 +609,12 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
         quote='"',
         escape='"',
     )
+
+
+# ------------------------------------------------------------------ indicators
+
+
+def incidence_7d(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases of the last seven days per 100,000 inhabitants, per district and day."""
+    data = _data(spark, folder)
+    return reports.incidence(data.cube, data.districts, data.states, data.groups, data.population)

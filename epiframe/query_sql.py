@@ -475,3 +475,14 @@ dim_counts AS (
   UNION ALL SELECT 'population', count(*), 6 FROM population
 )
 SELECT table_name, rows FROM dim_counts ORDER BY pos""")
+
+SEVEN_DAY_INCIDENCE_SQL = f"""
+WITH daily AS ({case_report_sql("district", False).rstrip().rsplit("ORDER BY", 1)[0]})
+SELECT a.state_code, a.state_name, a.district_id, a.district_name, a.date,
+  CAST(sum(b.cases) AS BIGINT) AS cases_7d, a.total_population,
+  CASE WHEN a.total_population > 0
+    THEN CAST(sum(b.cases) AS DOUBLE) * 100000.0 / CAST(a.total_population AS DOUBLE) END AS incidence
+FROM daily a JOIN daily b ON a.district_id = b.district_id
+  AND b.date BETWEEN a.date - INTERVAL 6 DAY AND a.date
+GROUP BY a.state_code, a.state_name, a.district_id, a.district_name, a.date, a.total_population
+ORDER BY a.state_code, a.state_name, a.district_id, a.district_name, a.date"""

@@ -69,6 +69,10 @@ CASES = {
     "case_share_daily": (Q.case_share_daily, S.CASE_SHARE_DAILY_SQL),
     "ordered_results": (Q.ordered_results, S.CASE_SHARE_DAILY_SQL),
     "share_ratio": (Q.share_ratio, S.OLDEST_WOMEN_SHARE_SQL),
+    "incidence_7d": (Q.incidence_7d, S.SEVEN_DAY_INCIDENCE_SQL),
+    "drop_sentinel_rows": (Q.drop_sentinel_rows, S.HOSPITALS_KEPT_LINES_SQL),
+    "rename_id_column": (Q.rename_id_column, S.RENAMED_FEED_SQL),
+    "project_columns": (Q.project_columns, S.PROJECTED_FEED_SQL),
 }
 
 # Jobs whose row order is part of the result.
@@ -76,7 +80,7 @@ ORDERED = {
     "case_report", "case_report_state_week", "case_report_district_daily",
     "case_report_district_cumulative", "case_report_state_daily_women",
     "case_report_nation_elderly", "case_share_cumulative", "case_share_7d",
-    "case_share_daily", "ordered_results",
+    "case_share_daily", "ordered_results", "incidence_7d",
 }
 
 SAMPLES = ("sf0.001", "odd")
