@@ -22,11 +22,15 @@ def date_bounds(df: DataFrame, date_col: str = "report_date") -> DataFrame:
     return df.agg(F.min(date_col).alias("first_date"), F.max(date_col).alias("last_date"))
 
 
+def bounds_scalar(bounds: DataFrame) -> Column:
+    """The one-row bounds as a scalar subquery: a struct of first_date and last_date."""
+    return bounds.select(F.struct("first_date", "last_date")).scalar()
+
+
 def calendar_days(bounds: DataFrame) -> Column:
     """Array of every day from the bounds' first to last date, inclusive (null if unbounded)."""
-    first = bounds.select("first_date").scalar()
-    last = bounds.select("last_date").scalar()
-    return F.sequence(first, last)
+    b = bounds_scalar(bounds)
+    return F.sequence(b.getField("first_date"), b.getField("last_date"))
 
 
 def calendar_spine(bounds: DataFrame) -> DataFrame:
@@ -111,6 +115,6 @@ def date_band_pairs(spine: DataFrame, bounds: DataFrame, days: int = 7) -> DataF
     Generated per day as a short sequence, instead of a self-join on an inequality, so
     the work is linear in the number of pairs.
     """
-    first = bounds.select("first_date").scalar()
+    first = bounds_scalar(bounds).getField("first_date")
     start = F.greatest(F.date_sub(F.col("date"), days - 1), first)
     return spine.select("date", F.explode(F.sequence(start, F.col("date"))).alias("window_day"))

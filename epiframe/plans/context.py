@@ -2,19 +2,18 @@
 
 ``CaseData`` wraps the raw inputs and derives, lazily and at most once per instance,
 the dimension tables and the validated feed that the reports and share jobs need.
-Dimension tables come from the small reference files. Counting those files bounds
-every dimension's size before it is hinted for broadcast; each dimension is kept in
-executor storage once computed, so later joins reuse it. The daily cube of the feed,
-whose lineage is long, is checkpointed to the shared folder.
+Dimension tables come from the small reference files. Each is computed once, kept in
+executor storage and counted; the count proves its size before it is hinted for
+broadcast, and every later join reads the stored copy instead of re-deriving it. The
+daily cube of the feed, whose lineage is long, is checkpointed to the shared folder.
 """
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epiframe.operators import dimensions as dims
 from epiframe.operators.keys import BROADCAST_ROW_LIMIT, broadcast_if_bounded
@@ -51,35 +50,21 @@ class CaseData:
 
     # -------------------------------------------------------------- size checks
 
-    @cached_property
-    def reference_rows(self) -> int:
-        """Largest row count a table derived from the reference files can have.
-
-        Each dimension holds at most one row per line of the file it comes from (twelve
-        per line for the unpivoted population), so counting the files, in one job that
-        reads only Parquet metadata, bounds every dimension before it is broadcast.
-        """
-        i = self.inputs
-        per_line = len(dims.population_columns())
-        counts = [
-            i.postal_codes.select(F.count(F.lit(1)).alias("n")),
-            i.population_wide.select((F.count(F.lit(1)) * per_line).alias("n")),
-            i.demographic_groups.select(F.count(F.lit(1)).alias("n")),
-            i.hospital_beds.select(F.count(F.lit(1)).alias("n")),
-        ]
-        return reduce(DataFrame.unionByName, counts).agg(F.max("n")).first()[0] or 0
-
     def small(self, df: DataFrame) -> DataFrame:
-        """Keep a table derived from the reference files and hint it for broadcast.
+        """Store a table derived from the reference files once and hint it for broadcast.
 
-        The table is kept in executor storage (memory, spilling to disk) once computed,
-        so later joins reuse it; its lineage is a few small files, so lost blocks are
-        cheap to recompute. The hint is given only when the files' size bound fits
-        ``broadcast_limit``, otherwise the table is joined by shuffle.
+        The table is kept in executor storage (memory, spilling to disk) and counted;
+        the count proves its size, and the hint is given only when it fits
+        ``broadcast_limit``, otherwise the storage is released and the table is joined
+        by shuffle. Its lineage is a few small files, so lost blocks are cheap to
+        recompute.
         """
-        if self.reference_rows > self.broadcast_limit:
+        stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = stored.count()
+        if rows > self.broadcast_limit:
+            stored.unpersist()
             return df
-        return broadcast_if_bounded(df.persist(StorageLevel.MEMORY_AND_DISK), self.reference_rows, self.broadcast_limit)
+        return broadcast_if_bounded(stored, rows, self.broadcast_limit)
 
     # -------------------------------------------------------------- dimensions
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.operators.dimensions import SEXES, filter_demographics, target_population, total_population
-from epiframe.operators.timeseries import date_bounds, gap_fill, running_totals, trailing_sums
+from epiframe.operators.timeseries import bounds_scalar, date_bounds, gap_fill, running_totals, trailing_sums
 
 MEASURES = ("cases", "deaths", "recoveries")
 # Output keys of each level, in output and sort order.
@@ -142,8 +142,8 @@ def case_report(
         population_cols.append(F.sum("target_population").cast("bigint").alias("target_population"))
     level_rows = eligible.groupBy(*keys).agg(*population_cols)
 
-    first = bounds.select("first_date").scalar()
-    last = bounds.select("last_date").scalar()
+    calendar = bounds_scalar(bounds)
+    first, last = calendar.getField("first_date"), calendar.getField("last_date")
     start = F.greatest(first, F.lit(date_from)) if (date_from and not cumulative) else first
     stop = F.least(last, F.lit(date_to)) if date_to else last
     # sequence() counts down when start > stop; such a range is empty here.

@@ -23,10 +23,10 @@ from epiframe.functions import (
     int_text,
     merge_district_range as merged_district,
     parse_report_date as report_date_of,
-    positive_or_null,
     share_ratio as ratio,
 )
 from epiframe.operators import dimensions as dims
+from epiframe.operators import measures
 from epiframe.operators import timeseries as ts
 from epiframe.operators.validation import project_feed_columns, rename_id_column as renamed_feed
 from epiframe.plans import publish, reports, shares
@@ -132,17 +132,19 @@ def control_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_positive_measures(spark: SparkSession, folder: str) -> DataFrame:
     """One record per accepted report and measure whose count is above zero."""
-    facts = _data(spark, folder).facts
-    long = facts.unpivot("report_id", list(MEASURES), "measure", "n")
-    return long.where(F.col("n") > 0)
+    return measures.split_measures(_data(spark, folder).facts)
 
 
 def join_measures(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted reports, one wide row each, with absent measures left null."""
+    """Accepted reports, one wide row each, with absent measures left null.
+
+    The reports and their measure records are held apart (as a normalised store keeps
+    them) and put back together by report id.
+    """
     facts = _data(spark, folder).facts
-    return facts.select(
-        "report_id", "district_id", "group_id", "report_date", *[positive_or_null(m).alias(m) for m in MEASURES]
-    )
+    records = measures.split_measures(facts)
+    per_measure = {m: records.where(F.col("measure") == m).select("report_id", "n") for m in MEASURES}
+    return measures.widen_measures(facts.select("report_id", "district_id", "group_id", "report_date"), per_measure)
 
 
 def null_to_zero(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +157,11 @@ def null_to_zero(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def natural_join_cases(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted reports with a positive case count, with that count."""
+    """Accepted reports with a positive case count, with that count.
+
+    Reports and case records share only the report id; on the wide facts, where a
+    report carries its own count, joining them reduces to keeping counts above zero.
+    """
     facts = _data(spark, folder).facts
     return facts.where(F.col("cases") > 0).select("report_id", "district_id", "group_id", "report_date", "cases")
 

@@ -20,7 +20,6 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -52,14 +51,12 @@ def ensure_shared_folder(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a copy whose lineage starts at the stored result.
 
-    Meant for bounded intermediates read by several later steps. The rows are computed
-    into executor storage and written by a reliable checkpoint to the shared folder.
+    Meant for bounded intermediates read by several later steps: the rows are computed
+    in one job and written by a reliable checkpoint to the shared folder, so a lost
+    executor costs a re-read of those files, not a recomputation from the raw inputs.
     """
     ensure_shared_folder(df.sparkSession)
-    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-    checkpointed = stored.checkpoint(eager=True)
-    stored.unpersist()
-    return checkpointed
+    return df.checkpoint(eager=True)
 
 
 @dataclass(frozen=True)

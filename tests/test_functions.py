@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from epiframe.functions import (
     derive_group_id,
@@ -96,4 +95,3 @@ def test_expressions_stay_in_the_jvm(spark):
         derive_group_id("sex", "age"), parse_report_date("d"), int_text("n")
     )._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    assert F is not None
