@@ -36,10 +36,33 @@ HOSPITAL_COLUMNS = ("ref_date", "district_code", "district_name", "hospitals", "
 
 TABLE_NAMES = ("case_feed", "postal_codes", "population_wide", "demographic_groups", "hospital_beds")
 
+# Declared schemas of the inputs, so reading them needs no schema discovery.
+SCHEMAS = {
+    "case_feed": (
+        "object_id bigint, state_id string, state_name string, district_name string, age_group string, "
+        "sex string, n_cases string, n_deaths string, report_date string, district_code string, "
+        "data_as_of string, new_case string, ref_date string, n_recovered string, is_onset string, "
+        "line_no bigint"
+    ),
+    "postal_codes": (
+        "zipcode string, place string, state string, state_code string, province string, community string, "
+        "community_code string, latitude double, longitude double, line_no bigint"
+    ),
+    "population_wide": (
+        "district_code int, m_0 int, m_1 int, m_2 int, m_3 int, m_4 int, m_5 int, "
+        "w_0 int, w_1 int, w_2 int, w_3 int, w_4 int, w_5 int, line_no bigint"
+    ),
+    "demographic_groups": "group_id string, sex string, age_from int, age_to int, age_label string",
+    "hospital_beds": (
+        "ref_date string, district_code string, district_name string, hospitals string, beds string, line_no bigint"
+    ),
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    """Read one input table stored as ``<folder>/<name>.parquet`` with its declared schema."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 @dataclass(frozen=True)
