@@ -111,3 +111,19 @@ def series_by_group(shares: DataFrame) -> DataFrame:
         F.max("population_share").alias("population_share"),
         F.sort_array(F.collect_list(F.struct("date", "case_share"))).alias("series"),
     )
+
+
+def case_fatality(cube: DataFrame, groups: DataFrame) -> DataFrame:
+    """Cumulative deaths per reported case for each demographic group and calendar day.
+
+    ``cases`` and ``deaths`` are running totals over all accepted reports of the group
+    up to the day; ``fatality`` is deaths / cases as a double, null while the group has
+    no cases. Rows are ordered by group_id, then date.
+    """
+    measures = ["cases", "deaths"]
+    per_day = cube.groupBy("group_id", "date").agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+    grid = key_date_grid(groups.select("group_id"), date_bounds(cube, "date"))
+    running = running_totals(gap_fill(grid, per_day, ["group_id"], measures), ["group_id"], measures)
+    return running.select(
+        "date", "group_id", "cases", "deaths", share_ratio("deaths", "cases", 0).alias("fatality")
+    ).orderBy("group_id", "date")

@@ -624,3 +624,9 @@ def incidence_7d(spark: SparkSession, folder: str) -> DataFrame:
     """Cases of the last seven days per 100,000 inhabitants, per district and day."""
     data = _data(spark, folder)
     return reports.incidence(data.cube, data.districts, data.states, data.groups, data.population)
+
+
+def case_fatality_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative deaths per reported case for each demographic group and day."""
+    data = _data(spark, folder)
+    return shares.case_fatality(data.cube, data.groups)

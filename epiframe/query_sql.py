@@ -486,3 +486,14 @@ FROM daily a JOIN daily b ON a.district_id = b.district_id
   AND b.date BETWEEN a.date - INTERVAL 6 DAY AND a.date
 GROUP BY a.state_code, a.state_name, a.district_id, a.district_name, a.date, a.total_population
 ORDER BY a.state_code, a.state_name, a.district_id, a.district_name, a.date"""
+
+CASE_FATALITY_BY_GROUP_SQL = with_base("""
+SELECT c.date, g.group_id,
+  CAST(coalesce(sum(f.cases), 0) AS BIGINT) AS cases,
+  CAST(coalesce(sum(f.deaths), 0) AS BIGINT) AS deaths,
+  CASE WHEN coalesce(sum(f.cases), 0) = 0 THEN NULL
+       ELSE CAST(coalesce(sum(f.deaths), 0) AS DOUBLE) / CAST(sum(f.cases) AS DOUBLE) END AS fatality
+FROM calendar c CROSS JOIN groups g
+LEFT JOIN facts f ON f.group_id = g.group_id AND f.report_date <= c.date
+GROUP BY 1, 2
+ORDER BY g.group_id, c.date""")
