@@ -87,7 +87,7 @@ def eligible_districts(
     return eligible
 
 
-def case_report(
+def case_series(
     cube: DataFrame,
     districts: DataFrame,
     states: DataFrame,
@@ -111,7 +111,7 @@ def case_report(
     reports: their counts per district, group and day.
 
     Columns: the level's keys, date, cases, deaths, recoveries, total_population and,
-    with an age or sex filter, target_population. Rows are ordered by keys, then date.
+    with an age or sex filter, target_population. Rows are in no particular order.
     """
     if level not in LEVEL_KEYS:
         raise ValueError(f"level must be one of {sorted(LEVEL_KEYS)}, got {level!r}")
@@ -160,9 +160,25 @@ def case_report(
 
     out_keys = list(LEVEL_KEYS[level])
     population_names = ["total_population"] + (["target_population"] if filtered else [])
-    return series.select(*out_keys, "date", *MEASURES, *population_names).orderBy(
-        *[F.col(k).asc_nulls_last() for k in out_keys], F.col("date").asc()
-    )
+    return series.select(*out_keys, "date", *MEASURES, *population_names)
+
+
+def case_report(
+    cube: DataFrame,
+    districts: DataFrame,
+    states: DataFrame,
+    groups: DataFrame,
+    population: DataFrame,
+    level: str = "nation",
+    **options,
+) -> DataFrame:
+    """:func:`case_series` ordered by the level's keys, then date.
+
+    Takes the same arguments as :func:`case_series`; jobs that window or join the
+    series further use :func:`case_series` itself, so no sort is done for nothing.
+    """
+    series = case_series(cube, districts, states, groups, population, level=level, **options)
+    return series.orderBy(*[F.col(k).asc_nulls_last() for k in LEVEL_KEYS[level]], F.col("date").asc())
 
 
 def incidence(
@@ -181,7 +197,7 @@ def incidence(
     ``per`` inhabitants of the district's total population, null where the population
     is zero or unknown. Rows are ordered by state, district and date.
     """
-    daily = case_report(cube, districts, states, groups, population, level="district", cumulative=False)
+    daily = case_series(cube, districts, states, groups, population, level="district", cumulative=False)
     per_day = daily.select(*LEVEL_KEYS["district"], "date", "cases", "total_population")
     summed = trailing_sums(per_day, ["district_id"], ["cases"], days=days, suffix="_window")
     rate = F.try_divide(
@@ -192,3 +208,30 @@ def incidence(
         F.when(F.col("total_population") > 0, rate).alias("incidence"),
     )
     return out.orderBy(*[F.col(k).asc_nulls_last() for k in LEVEL_KEYS["district"]], "date")
+
+
+def hospital_load(
+    cube: DataFrame,
+    districts: DataFrame,
+    states: DataFrame,
+    groups: DataFrame,
+    population: DataFrame,
+    hospitals: DataFrame,
+    days: int = 7,
+    per: int = 100,
+) -> DataFrame:
+    """Trailing-window cases per ``per`` hospital beds, per eligible district and day.
+
+    ``hospitals`` holds one checked row per district (district_id, hospitals, beds).
+    Every eligible district keeps its series; ``hospitals`` and ``beds`` are null where
+    the district has no checked row, and ``cases_per_beds`` is null there or where the
+    district reports no beds. Rows are ordered by state, district and date.
+    """
+    window = incidence(cube, districts, states, groups, population, days=days)
+    joined = window.join(hospitals.select("district_id", "hospitals", "beds"), "district_id", "left")
+    rate = F.try_divide(F.col("cases_7d").cast("double") * F.lit(float(per)), F.col("beds").cast("double"))
+    out = joined.select(
+        *LEVEL_KEYS["district"], "date", "cases_7d", "hospitals", "beds",
+        F.when(F.col("beds") > 0, rate).alias("cases_per_beds"),
+    )
+    return out.orderBy(*[F.col(k).asc_nulls_last() for k in LEVEL_KEYS["district"]], "date")

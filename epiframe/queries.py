@@ -630,3 +630,18 @@ def case_fatality_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative deaths per reported case for each demographic group and day."""
     data = _data(spark, folder)
     return shares.case_fatality(data.cube, data.groups)
+
+
+def hospital_load_7d(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases of the last seven days per 100 hospital beds, per district and day.
+
+    Hospital statistics lines pass the same checks as the all-or-nothing load (integer
+    counts, a stored district listed on one line only); failing lines are left out
+    here instead of failing the job, so their districts show no beds.
+    """
+    data = _data(spark, folder)
+    lines = publish.hospital_lines(_hospital_fields(data.inputs.hospital_beds))
+    rows, _ = publish.check_hospitals(lines, data.districts)
+    return reports.hospital_load(
+        data.cube, data.districts, data.states, data.groups, data.population, data.small(rows)
+    )

@@ -497,3 +497,20 @@ FROM calendar c CROSS JOIN groups g
 LEFT JOIN facts f ON f.group_id = g.group_id AND f.report_date <= c.date
 GROUP BY 1, 2
 ORDER BY g.group_id, c.date""")
+
+HOSPITAL_LOAD_7D_SQL = with_base(f""",
+kept_hospital_lines AS ({HOSPITALS_SQL}),
+counted_hospital_lines AS (
+  SELECT k.*, count(*) OVER (PARTITION BY k.district_id) AS copies
+  FROM kept_hospital_lines k
+),
+checked_hospitals AS (
+  SELECT district_id, hospitals, beds FROM counted_hospital_lines
+  WHERE district_id IS NOT NULL AND hospitals IS NOT NULL AND beds IS NOT NULL AND copies = 1
+    AND district_id IN (SELECT district_id FROM districts)
+)
+SELECT i.state_code, i.state_name, i.district_id, i.district_name, i.date, i.cases_7d,
+  h.hospitals, h.beds,
+  CASE WHEN h.beds > 0 THEN CAST(i.cases_7d AS DOUBLE) * 100.0 / CAST(h.beds AS DOUBLE) END AS cases_per_beds
+FROM ({SEVEN_DAY_INCIDENCE_SQL}) i LEFT JOIN checked_hospitals h ON i.district_id = h.district_id
+ORDER BY i.state_code, i.state_name, i.district_id, i.district_name, i.date""")

@@ -47,3 +47,11 @@ def test_feed_scan_reads_only_used_columns(data):
             "object_id", "district_code", "sex", "age_group", "report_date",
             "n_cases", "n_deaths", "n_recovered", "line_no",
         }
+
+
+def test_indicators_sort_once_after_windowing(data):
+    indicator = reports.incidence(data.cube, data.districts, data.states, data.groups, data.population)
+    plan = _plan(indicator)
+    # Only the final ordering shuffles by range; the window reads the unordered series.
+    assert plan.count("rangepartitioning") == 1
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

@@ -71,6 +71,7 @@ CASES = {
     "share_ratio": (Q.share_ratio, S.OLDEST_WOMEN_SHARE_SQL),
     "incidence_7d": (Q.incidence_7d, S.SEVEN_DAY_INCIDENCE_SQL),
     "case_fatality_by_group": (Q.case_fatality_by_group, S.CASE_FATALITY_BY_GROUP_SQL),
+    "hospital_load_7d": (Q.hospital_load_7d, S.HOSPITAL_LOAD_7D_SQL),
     "drop_sentinel_rows": (Q.drop_sentinel_rows, S.HOSPITALS_KEPT_LINES_SQL),
     "rename_id_column": (Q.rename_id_column, S.RENAMED_FEED_SQL),
     "project_columns": (Q.project_columns, S.PROJECTED_FEED_SQL),
@@ -82,6 +83,7 @@ ORDERED = {
     "case_report_district_cumulative", "case_report_state_daily_women",
     "case_report_nation_elderly", "case_share_cumulative", "case_share_7d",
     "case_share_daily", "ordered_results", "incidence_7d", "case_fatality_by_group",
+    "hospital_load_7d",
 }
 
 SAMPLES = ("sf0.001", "odd")
