@@ -19,19 +19,22 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: str = "line_no") -> DataFrame:
+def first_per_key(
+    df: DataFrame, keys: Sequence[str], order: str = "line_no", count_as: str | None = None
+) -> DataFrame:
     """One row per distinct ``keys``: the row with the lowest ``order`` value.
 
     Rows that tie on ``order`` are copies of the same source line, so any of them may
-    win. Output columns keep the input order.
+    win. Output columns keep the input order; with ``count_as``, a last column of that
+    name counts the key's rows, from the same aggregation.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys and c != order]
     best = F.min(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_best")
-    picked = df.groupBy(*keys).agg(best)
-    return picked.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [order, *others]]).select(
-        *df.columns
-    )
+    extra = [count_as] if count_as else []
+    picked = df.groupBy(*keys).agg(best, *[F.count(F.lit(1)).alias(c) for c in extra])
+    values = [F.col(f"_best.{c}").alias(c) for c in [order, *others]]
+    return picked.select(*keys, *values, *extra).select(*df.columns, *extra)
 
 
 def broadcast_if_bounded(df: DataFrame, row_bound: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -119,13 +119,22 @@ def check_references(lines: DataFrame, districts: DataFrame, groups: DataFrame)
 
 
 def choose_winners(valid: DataFrame) -> DataFrame:
-    """The lowest valid line per object id (first line wins), with all its values."""
-    return first_per_key(valid.drop("reason"), ["object_id"])
+    """The lowest valid line per object id (first line wins), with all its values.
+
+    ``valid_lines`` counts the id's valid lines, so the ids with losing lines are known
+    without a second pass.
+    """
+    return first_per_key(valid.drop("reason"), ["object_id"], count_as="valid_lines")
 
 
 def duplicate_losers(valid: DataFrame, winners: DataFrame) -> DataFrame:
-    """Valid lines that lose their object id to a lower valid line."""
-    won = winners.select("object_id", F.col("line_no").alias("_winner_line"))
+    """Valid lines that lose their object id to a lower valid line.
+
+    Only ids with more than one valid line are joined against, so the join's build
+    side is the (usually tiny) set of repeated ids, not every report.
+    """
+    repeated = winners.where(F.col("valid_lines") > 1)
+    won = repeated.select("object_id", F.col("line_no").alias("_winner_line"))
     return (
         valid.select("line_no", "object_id")
         .join(won, "object_id")
@@ -134,6 +143,22 @@ def duplicate_losers(valid: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
+def reject_reasons(lines: DataFrame, winners: DataFrame) -> DataFrame:
+    """Every line not accepted, once, with its one reason, from a single pass over the lines.
+
+    A line keeps its type or reference reason; a valid line of a repeated id that is
+    not the id's winner is a ``duplicate_id``. The lines are joined (left outer) only
+    against the repeated ids, so checked and duplicate rejects come out of one join
+    instead of two reads of the feed; adaptive execution splits a skewed id.
+    """
+    repeated = winners.where(F.col("valid_lines") > 1)
+    won = repeated.select("object_id", F.col("line_no").alias("_winner_line"))
+    flagged = lines.select("line_no", "object_id", "reason").join(won, "object_id", "left")
+    lost = F.col("_winner_line").isNotNull() & (F.col("line_no") != F.col("_winner_line"))
+    reason = F.coalesce(F.col("reason"), F.when(lost, F.lit(REASON_DUPLICATE_ID)))
+    return flagged.select("line_no", "object_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def report_facts(winners: DataFrame) -> DataFrame:
     """One fact row per accepted report; counts not above zero become 0."""
     return winners.select(

@@ -5,8 +5,8 @@ are column expressions), broadcast joins against the size-checked group and dist
 tables for the reference checks, and one aggregation on ``object_id`` that keeps the
 lowest valid line per report. The aggregation combines map-side, so a report id repeated
 on a large share of lines costs no more than any other. Listing the losing duplicates
-for the quarantine needs one further join on ``object_id``, which adaptive execution
-splits if a key is skewed.
+for the quarantine needs one further pass: a left join of the lines on ``object_id``
+against the ids that repeat, which adaptive execution splits if a key is skewed.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from epiframe.operators.validation import (
     choose_winners,
     duplicate_losers,
     normalize_feed,
+    reject_reasons,
     report_facts,
 )
 
@@ -68,8 +69,7 @@ class FeedLoad:
     @cached_property
     def rejects(self) -> DataFrame:
         """Every line not accepted, once, with one reason; with ``facts`` it covers the feed."""
-        checked = self.lines.where(F.col("reason").isNotNull()).select("line_no", "object_id", "reason")
-        return checked.unionByName(self.duplicate_rejects())
+        return reject_reasons(self.lines, self.winners)
 
 
 def load_feed(feed: DataFrame, districts: DataFrame, groups: DataFrame) -> FeedLoad:
