@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from epiframe.operators import dimensions as dims
-from epiframe.plans import reports, shares
+from epiframe.plans import publish, reports, shares
 from epiframe.plans.context import CaseData
 from fixture import raw_inputs
 
@@ -132,3 +132,26 @@ def test_series_by_group(data):
     assert all(len(s) == 9 for s in series.values())
     assert [p["date"] for p in series["m15_34"]] == [D(2020, 3, d) for d in range(1, 10)]
     assert series["m15_34"][0]["case_share"] == pytest.approx(0.5)
+
+
+def test_hospital_load_per_beds(spark, data):
+    # Made-up hospital lines: one district with zero beds, one listed twice, one not reported.
+    lines = spark.createDataFrame(
+        [(1, "01001", "1", "300"), (2, "01002", "2", "0"), (3, "11000", "40", "9000"),
+         (4, "11000", "41", "9100"), (5, "14999", "-", "-")],
+        "line_no bigint, district_code string, hospitals string, beds string",
+    )
+    rows, bad = publish.check_hospitals(publish.hospital_lines(lines), data.districts)
+    assert sorted(tuple(r) for r in bad.collect()) == [(3, "duplicate_district"), (4, "duplicate_district")]
+    load = reports.hospital_load(data.cube, data.districts, data.states, data.groups, data.population, rows)
+    got = {(r["district_id"], r["date"]): r for r in load.collect()}
+    assert len(got) == 3 * 9
+    fjordby = got[(1001, D(2020, 3, 7))]
+    assert (fjordby["cases_7d"], fjordby["hospitals"], fjordby["beds"]) == (3, 1, 300)
+    assert fjordby["cases_per_beds"] == pytest.approx(1.0)
+    assert got[(1001, D(2020, 3, 9))]["cases_per_beds"] == pytest.approx(5 * 100 / 300)
+    zero_beds = got[(1002, D(2020, 3, 5))]
+    assert (zero_beds["beds"], zero_beds["cases_per_beds"]) == (0, None)
+    capital = got[(11000, D(2020, 3, 9))]
+    assert (capital["cases_7d"], capital["beds"], capital["cases_per_beds"]) == (7, None, None)
+    assert got[(11000, D(2020, 3, 2))]["cases_7d"] == 0
