@@ -72,10 +72,12 @@ def case_shares(
     mode: str = "daily",
     days: int = 7,
     offset: int | None = None,
+    ordered: bool = True,
 ) -> DataFrame:
     """Per calendar day and group with population rows: case_share and population_share.
 
-    Rows are ordered by group_id, then date.
+    Rows are ordered by group_id, then date; with ``ordered=False`` they are left
+    unsorted, for callers that group or join the shares further.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {list(MODES)}, got {mode!r}")
@@ -98,13 +100,14 @@ def case_shares(
         share_ratio("g", "t", offset).alias("case_share"),
         "population_share",
     )
-    return shares.orderBy("group_id", "date")
+    return shares.orderBy("group_id", "date") if ordered else shares
 
 
 def series_by_group(shares: DataFrame) -> DataFrame:
     """One date-ordered series of (date, case_share) per group, with its population share.
 
-    A series has one element per calendar day, so its length is bounded by the calendar,
+    Each series is sorted by ``sort_array``, so ``shares`` may come in any order. A
+    series has one element per calendar day, so its length is bounded by the calendar,
     not by the number of reports.
     """
     return shares.groupBy("group_id").agg(

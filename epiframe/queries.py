@@ -420,9 +420,11 @@ def join_share_inputs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _shares(spark: SparkSession, folder: str, mode: str) -> DataFrame:
+def _shares(spark: SparkSession, folder: str, mode: str, ordered: bool = True) -> DataFrame:
     data = _data(spark, folder)
-    return shares.case_shares(data.cube, data.groups, dims.population_share(data.population), mode=mode)
+    return shares.case_shares(
+        data.cube, data.groups, dims.population_share(data.population), mode=mode, ordered=ordered
+    )
 
 
 def case_share_cumulative(spark: SparkSession, folder: str) -> DataFrame:
@@ -447,7 +449,7 @@ def ordered_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """One date-ordered series of daily case shares per group, for plotting."""
-    return shares.series_by_group(_shares(spark, folder, "daily"))
+    return shares.series_by_group(_shares(spark, folder, "daily", ordered=False))
 
 
 def share_ratio(spark: SparkSession, folder: str, group_id: str = "w80_pl") -> DataFrame:
