@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.llm.near_duplicates import near_duplicates
+from epiframe.llm.packing import pack_certified, packed_sequences, token_pieces
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -18,3 +19,13 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near copies and the copy to keep, for every document."""
     return near_duplicates(read(spark, folder, "documents"))
+
+
+def packed_token_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as packed rows of 2,048 token ids with segment boundaries."""
+    return packed_sequences(read(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document piece in the fewest sequences of 2,048 tokens."""
+    return pack_certified(token_pieces(read(spark, folder, "documents")))
