@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.llm.near_duplicates import near_duplicates
 from epiframe.llm.packing import pack_certified, packed_sequences, token_pieces
+from epiframe.llm.secret_scan import secret_digests
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -29,3 +30,8 @@ def packed_token_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document piece in the fewest sequences of 2,048 tokens."""
     return pack_certified(token_pieces(read(spark, folder, "documents")))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and positions of the secrets in every document."""
+    return secret_digests(read(spark, folder, "documents"))
