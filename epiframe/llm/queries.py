@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epiframe.llm.near_duplicates import near_duplicates
 from epiframe.llm.packing import pack_certified, packed_sequences, token_pieces
 from epiframe.llm.secret_scan import secret_digests
+from epiframe.llm.url_filter import filter_urls
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -35,3 +36,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and positions of the secrets in every document."""
     return secret_digests(read(spark, folder, "documents"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL."""
+    return filter_urls(read(spark, folder, "pages"))
