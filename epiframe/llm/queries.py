@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.llm.near_duplicates import near_duplicates
 from epiframe.llm.packing import pack_certified, packed_sequences, token_pieces
+from epiframe.llm.quality import quality_rules
 from epiframe.llm.secret_scan import secret_digests
 from epiframe.llm.url_filter import filter_urls
 
@@ -41,3 +42,8 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's URL."""
     return filter_urls(read(spark, folder, "pages"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics, shared lines and verdict of every document."""
+    return quality_rules(read(spark, folder, "documents")).drop("frequent_lines")
