@@ -14,9 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count we broadcast. Dimension sides are only hinted when a count of the
-# input they derive from proves they stay below it; otherwise Spark plans a shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
+#: Largest table, in bytes of its values written as text, that is hinted for broadcast.
+BROADCAST_BYTES = 32_000_000
 
 
 def first_per_key(
@@ -37,13 +36,15 @@ def first_per_key(
     return picked.select(*keys, *values, *extra).select(*df.columns, *extra)
 
 
-def broadcast_if_bounded(df: DataFrame, row_bound: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast when ``row_bound`` (a proven upper bound of its rows) fits.
+def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Hint a stored table for broadcast when its measured size fits ``max_bytes``.
 
-    Beyond the limit the frame is returned unhinted and Spark falls back to a
-    shuffle join, so a reference table that grows past expectations still works.
+    The size is read from the rows themselves, so ``stored`` should be a table that is
+    cheap to read again. Beyond the limit it is returned as it is and Spark joins it by
+    shuffle: size changes the join and nothing else.
     """
-    return F.broadcast(df) if row_bound <= limit else df
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored
 
 
 def null_safe_equal(left: Sequence[Column], right: Sequence[Column]) -> Column:

@@ -2,21 +2,19 @@
 
 ``CaseData`` wraps the raw inputs and derives, lazily and at most once per instance,
 the dimension tables and the validated feed that the reports and share jobs need.
-Dimension tables come from the small reference files. Each is computed once, kept in
-executor storage and counted; the count proves its size before it is hinted for
-broadcast, and every later join reads the stored copy instead of re-deriving it. The
-daily cube of the feed, whose lineage is long, is checkpointed to the shared folder.
+Dimension tables come from the small reference files. Each is computed once and stored in
+the shared folder; its measured size decides whether it is hinted for broadcast, and every
+later join reads the stored copy. So is the daily cube of the feed, whose lineage is long.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.operators import dimensions as dims
-from epiframe.operators.keys import BROADCAST_ROW_LIMIT, broadcast_if_bounded
+from epiframe.operators.keys import BROADCAST_BYTES, broadcast_if_small
 from epiframe.operators.timeseries import daily_cube
 from epiframe.plans.ingest import FeedLoad, load_feed
 from epiframe.sources.store import materialize
@@ -39,10 +37,10 @@ def spread(df: DataFrame) -> DataFrame:
 class CaseData:
     """Raw inputs plus their derived dimensions and validated feed."""
 
-    def __init__(self, spark: SparkSession, inputs: RawInputs, broadcast_limit: int = BROADCAST_ROW_LIMIT):
+    def __init__(self, spark: SparkSession, inputs: RawInputs, broadcast_bytes: int = BROADCAST_BYTES):
         self.spark = spark
         self.inputs = inputs
-        self.broadcast_limit = broadcast_limit
+        self.broadcast_bytes = broadcast_bytes
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "CaseData":
@@ -51,20 +49,12 @@ class CaseData:
     # -------------------------------------------------------------- size checks
 
     def small(self, df: DataFrame) -> DataFrame:
-        """Store a table derived from the reference files once and hint it for broadcast.
+        """Store a table derived from the reference files once, and broadcast it if it fits.
 
-        The table is kept in executor storage (memory, spilling to disk) and counted;
-        the count proves its size, and the hint is given only when it fits
-        ``broadcast_limit``, otherwise the storage is released and the table is joined
-        by shuffle. Its lineage is a few small files, so lost blocks are cheap to
-        recompute.
+        Every join reads this instance's stored copy, whatever its size; another instance
+        reads the files afresh and so sees replaced ones.
         """
-        stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = stored.count()
-        if rows > self.broadcast_limit:
-            stored.unpersist()
-            return df
-        return broadcast_if_bounded(stored, rows, self.broadcast_limit)
+        return broadcast_if_small(materialize(df), self.broadcast_bytes)
 
     # -------------------------------------------------------------- dimensions
 

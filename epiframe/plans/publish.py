@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 
 from epiframe.functions import int_text
 from epiframe.operators import dimensions as dims
-from epiframe.operators.keys import BROADCAST_ROW_LIMIT, broadcast_if_bounded
+from epiframe.operators.keys import BROADCAST_BYTES, broadcast_if_small
 from epiframe.plans.context import spread
 from epiframe.plans.ingest import RejectedLinesError, load_feed
 from epiframe.sources.inputs import RawInputs
@@ -115,10 +115,10 @@ def open_store(store: TableStore) -> TableStore:
     return store
 
 
-def _small(store: TableStore, name: str, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def _small(store: TableStore, name: str, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """A stored dimension, hinted for broadcast when its counted size allows."""
     df = store.table(name)
-    return broadcast_if_bounded(df, df.count(), limit)
+    return broadcast_if_small(df, max_bytes)
 
 
 # ---------------------------------------------------------------- dimensions
