@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epiframe.llm.mixing import mix_sources
 from epiframe.llm.near_duplicates import near_duplicates
 from epiframe.llm.packing import pack_certified, packed_sequences, token_pieces
 from epiframe.llm.quality import quality_rules
@@ -47,3 +48,8 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics, shared lines and verdict of every document."""
     return quality_rules(read(spark, folder, "documents")).drop("frequent_lines")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every draw of a document in a mix that evens out the sources."""
+    return mix_sources(read(spark, folder, "documents")).select("doc_id", "source", "mix_pass", "mix_order")
