@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epiframe.llm.main_text import extract_main_text
 from epiframe.llm.mixing import mix_sources
 from epiframe.llm.near_duplicates import near_duplicates
 from epiframe.llm.packing import pack_certified, packed_sequences, token_pieces
@@ -53,3 +54,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every draw of a document in a mix that evens out the sources."""
     return mix_sources(read(spark, folder, "documents")).select("doc_id", "source", "mix_pass", "mix_order")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(read(spark, folder, "pages"))
