@@ -31,28 +31,31 @@ def quality_rules(
 
     A line, with white space and digits levelled and in lower case, is frequent when more
     than ``max_documents`` documents of the host hold it. Copies of one text don't make its
-    lines frequent: documents count by origin (their smallest window hash, which copies and
-    near copies mostly share), the most common origin is left out, and the others must be
-    three tenths of all. A document is depleted, and rejected, when frequent lines leave
-    less than ``min_left_percent`` of its characters. Null hosts are one host. A null or
-    empty text has no words and fails.
+    lines frequent: documents count by origin (their smallest, or else largest, window hash,
+    which copies and near copies mostly share), the most common origin is left out, and the
+    others must be three tenths of all. So documents that have most of their text in common
+    are left to near-duplicate removal. A document is depleted, and rejected, when frequent
+    lines leave less than ``min_left_percent`` of its characters: it is put together from
+    stock lines. Null hosts are one host. A null or empty text has no words and fails.
 
     Texts are read once and never shuffled: only line keys are, and lines are counted
     before the shuffle.
     """
     stats = materialize(_statistics(docs, host, min_words, max_repeat_percent))
     lines = materialize(
-        stats.select("_row", "_host", "_origin", F.explode("_lines").alias("line"))
-        .groupBy("_row", "_host", "_origin", F.col("line.key").alias("key"))
+        stats.select("_row", "_host", "_origins", F.explode("_lines").alias("line"))
+        .groupBy("_row", "_host", "_origins", F.col("line.key").alias("key"))
         .agg(F.sum("line.chars").alias("chars"))
     )
     frequent = (
-        lines.groupBy("_host", "key", "_origin")
+        lines.select("_host", "key", F.posexplode("_origins").alias("end", "origin"))
+        .groupBy("_host", "key", "end", "origin")
         .count()
-        .groupBy("_host", "key")
+        .groupBy("_host", "key", "end")
         .agg(F.sum("count").alias("documents"), (F.sum("count") - F.max("count")).alias("others"))
         .where((F.col("others") > max_documents) & (10 * F.col("others") >= 3 * F.col("documents")))
         .select("_host", "key")
+        .distinct()
     )
     held = (
         lines.join(frequent, ["_host", "key"])
@@ -64,7 +67,7 @@ def quality_rules(
         stats.join(held, "_row", "left")
         .withColumn("frequent_chars", F.coalesce("frequent_chars", F.lit(0).cast("bigint")))
         .withColumn("kept", ~F.col("base_failed") & (100 * left >= min_left_percent * F.col("line_chars")))
-        .drop("_row", "_host", "_origin", "_lines")
+        .drop("_row", "_host", "_origins", "_lines")
     )
 
 
@@ -107,7 +110,7 @@ def _statistics(docs: DataFrame, host: str, min_words: int, max_repeat_percent:
         "doc_id",
         "_row",
         "_host",
-        F.array_min("windows").alias("_origin"),
+        F.array(F.array_min("windows"), F.array_max("windows")).alias("_origins"),
         "_lines",
         F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
