@@ -1,26 +1,10 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the sample tables."""
+"""The Spark session that all tests share."""
 
-from __future__ import annotations
-
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from epiframe.sources.inputs import TABLE_NAMES
-
-
-def data_root() -> str:
-    """Folder holding the sample table sets (sf0.001, sf0.01, sf0.1 and odd)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sample(name: str) -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -37,37 +21,3 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="epiframe-tests-"))
     yield session
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in TABLE_NAMES:
-        path = os.path.join(folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(value):
-    if isinstance(value, float):
-        return round(value, 9) if not math.isnan(value) else "nan"
-    return value
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return [tuple(_norm(v) for v in row) for row in df.collect()]
-
-
-def rows_of_duck(con, sql: str) -> list[tuple]:
-    return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
-
-
-def _key(row):
-    return tuple((v is None, "" if v is None else str(type(v)), v if v is not None else 0) for v in row)
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False):
-    if not ordered:
-        actual, expected = sorted(actual, key=_key), sorted(expected, key=_key)
-    assert len(actual) == len(expected), f"row counts differ: {len(actual)} != {len(expected)}"
-    for i, (a, e) in enumerate(zip(actual, expected)):
-        assert a == e, f"row {i} differs:\n  spark:  {a}\n  duckdb: {e}"

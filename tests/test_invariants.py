@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sample
+from support import sample
 from epiframe.operators import dimensions as dims
 from epiframe.operators import timeseries as ts
 from epiframe.plans import reports, shares

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import sample
+from support import sample
 from epiframe.plans import reports
 from epiframe.plans.context import CaseData
 

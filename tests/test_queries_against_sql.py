@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, sample
+from support import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, sample
 from epiframe import queries as Q
 from epiframe import query_sql as S
 
