@@ -211,12 +211,12 @@ def target_population(population: DataFrame, selected_groups: DataFrame) -> Data
 
 
 def population_share(population: DataFrame) -> DataFrame:
-    """Each group's share of the whole population, as a double (shares sum to 1)."""
+    """Each group's share of the whole population, as a double (shares sum to 1; null if it is 0)."""
     per_group = population.groupBy("group_id").agg(F.sum("population").alias("_n"))
     # At most one row per group, so the grand total over this tiny frame is cheap.
     grand = F.sum("_n").over(Window.partitionBy())
     return per_group.select(
-        "group_id", (F.col("_n").cast("double") / grand.cast("double")).alias("population_share")
+        "group_id", F.try_divide(F.col("_n").cast("double"), grand.cast("double")).alias("population_share")
     )
 
 

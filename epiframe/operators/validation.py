@@ -23,6 +23,7 @@ from epiframe.functions.parsing import age_digit_runs, group_id_from_runs
 from epiframe.operators.keys import first_per_key, first_reason
 
 # Reject reasons of the feed quarantine, in the order they are checked.
+REASON_BAD_ID = "bad_id"
 REASON_BAD_DATE = "bad_date"
 REASON_BAD_DISTRICT = "bad_district"
 REASON_BAD_COUNT = "bad_count"
@@ -30,7 +31,7 @@ REASON_BAD_GROUP = "bad_group"
 REASON_UNKNOWN_DISTRICT = "unknown_district"
 REASON_DUPLICATE_ID = "duplicate_id"
 
-TYPE_REASONS = (REASON_BAD_DATE, REASON_BAD_DISTRICT, REASON_BAD_COUNT)
+TYPE_REASONS = (REASON_BAD_ID, REASON_BAD_DATE, REASON_BAD_DISTRICT, REASON_BAD_COUNT)
 REFERENCE_REASONS = (REASON_BAD_GROUP, REASON_UNKNOWN_DISTRICT)
 
 # Feed columns the jobs use, in the order the projection keeps them. The report id is
@@ -60,9 +61,9 @@ def normalize_feed(feed: DataFrame) -> DataFrame:
 
     Columns: line_no, object_id, district_code (integer, before the borough merge),
     district_id (after it), group_id, report_date, n_cases, n_deaths, n_recovered and
-    reason (``bad_date``, ``bad_district``, ``bad_count`` or null).
+    reason (``bad_id``, ``bad_date``, ``bad_district``, ``bad_count`` or null).
     """
-    object_id = F.col(feed.columns[0]).cast("bigint")
+    object_id = F.col(feed.columns[0]).try_cast("bigint")
     # The digit runs are computed in their own projection so they are evaluated once.
     with_runs = feed.select("*", age_digit_runs("age_group").alias("_age_runs"))
     typed = with_runs.select(
@@ -86,6 +87,7 @@ def normalize_feed(feed: DataFrame) -> DataFrame:
         "n_deaths",
         "n_recovered",
         first_reason(
+            (F.col("object_id").isNotNull(), REASON_BAD_ID),
             (F.col("report_date").isNotNull(), REASON_BAD_DATE),
             (F.col("district_code").isNotNull(), REASON_BAD_DISTRICT),
             (

@@ -27,7 +27,7 @@ from epiframe.functions import int_text
 from epiframe.operators import dimensions as dims
 from epiframe.operators.keys import BROADCAST_BYTES, broadcast_if_small
 from epiframe.plans.context import spread
-from epiframe.plans.ingest import RejectedLinesError, load_feed
+from epiframe.plans.ingest import FeedLoad, RejectedLinesError, load_feed
 from epiframe.sources.inputs import RawInputs
 from epiframe.sources.store import TableSpec, TableStore
 
@@ -101,6 +101,7 @@ TABLES = (
         ("table_name", "source", "line_no"),
     ),
 )
+
 SPECS = {spec.name: spec for spec in TABLES}
 
 # Views that present each measure as its own table of positive counts.
@@ -156,21 +157,24 @@ def build_dimensions(store: TableStore, inputs: RawInputs) -> DataFrame:
 def ingest_reports(store: TableStore, feed: DataFrame, strict: bool = False) -> DataFrame:
     """Validate a feed snapshot against the stored dimensions and publish it.
 
-    The validated lines are staged once as a stored table, then the accepted facts
-    (first valid line per report id) and the quarantine are derived from the stage and
-    published as new versions; the measure views follow the facts. In strict mode any
+    The typed lines and the line chosen for each report id are staged once; the accepted
+    facts and the quarantine both derive from them and are published as new versions, and
+    the measure views follow the facts. The stage is removed at the end. In strict mode any
     rejected line raises :class:`RejectedLinesError` before anything is written, and
     the previously published facts stay as they were. Returns the published facts.
     """
     load = load_feed(spread(feed), _small(store, "districts"), _small(store, "demographic_groups"))
-    stage = store.stage("feed_lines", load.lines)
-    staged = type(load)(stage)
     if strict:
-        rejected = staged.rejects.count()
+        rejected = load.rejects.count()
         if rejected:
             raise RejectedLinesError(rejected)
-    facts_version = store.write_version("report_facts", staged.facts)
-    rejects_version = store.write_version("feed_rejects", staged.rejects)
+    try:
+        staged = FeedLoad(store.stage("feed_lines", load.lines))
+        staged.winners = store.stage("feed_winners", staged.winners)
+        facts_version = store.write_version("report_facts", staged.facts)
+        rejects_version = store.write_version("feed_rejects", staged.rejects)
+    finally:
+        store.drop_stages()
     store.switch("report_facts", facts_version)
     store.switch("feed_rejects", rejects_version)
     for view, column in MEASURE_VIEWS.items():
@@ -244,10 +248,10 @@ class ReferencedRowsError(ValueError):
     """A delete was refused because other rows still refer to the rows to delete."""
 
 
-def _references(parent: str) -> list[tuple[str, tuple[str, ...], tuple[str, ...], str]]:
+def _references(store: TableStore, parent: str) -> list[tuple[str, tuple[str, ...], tuple[str, ...], str]]:
     """(child table, child columns, parent columns, rule) for every key naming ``parent``."""
     found = []
-    for spec in TABLES:
+    for spec in store.specs.values():
         for cols, (target, pcols, rule) in spec.foreign_keys.items():
             if target == parent:
                 found.append((spec.name, cols, pcols, rule))
@@ -262,12 +266,13 @@ def delete_rows(store: TableStore, table: str, condition) -> dict[str, int]:
     :class:`ReferencedRowsError`, before any table changes. Each changed table is then
     published as a new version without the deleted rows. Returns deleted row counts.
     """
-    doomed: dict[str, DataFrame] = {table: store.table(table).where(condition)}
+    doomed = {table: store.table(table).where(condition)}
+    left = {table: store.table(table).where(~F.coalesce(condition, F.lit(False)))}
     queue = [table]
     while queue:
         parent = queue.pop(0)
         parent_rows = doomed[parent]
-        for child, cols, pcols, rule in _references(parent):
+        for child, cols, pcols, rule in _references(store, parent):
             keys = parent_rows.select(*[F.col(p).alias(c) for p, c in zip(pcols, cols)]).distinct()
             hits = store.table(child).join(keys, list(cols), "left_semi")
             if rule == RESTRICT:
@@ -277,16 +282,12 @@ def delete_rows(store: TableStore, table: str, condition) -> dict[str, int]:
                     )
                 continue
             doomed[child] = hits if child not in doomed else doomed[child].unionByName(hits)
+            left[child] = left.get(child, store.table(child)).join(keys, list(cols), "left_anti")
             queue.append(child)
     # Every check passed: write the surviving rows of each table as new versions, and
     # only when all are written point the catalog at them.
-    deleted = {}
-    written = {}
-    for name, rows in doomed.items():
-        keys = list(SPECS[name].primary_key)
-        gone = rows.select(*keys).distinct()
-        deleted[name] = gone.count()
-        written[name] = store.write_version(name, store.table(name).join(gone, keys, "left_anti"))
+    before = {name: store.table(name).count() for name in left}
+    written = {name: store.write_version(name, rows.select(*store.table(name).columns)) for name, rows in left.items()}
     for name, path in written.items():
         store.switch(name, path)
-    return deleted
+    return {name: before[name] - store.table(name).count() for name in left}

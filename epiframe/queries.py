@@ -28,9 +28,10 @@ from epiframe.functions import (
 from epiframe.operators import dimensions as dims
 from epiframe.operators import measures
 from epiframe.operators import timeseries as ts
-from epiframe.operators.validation import project_feed_columns, rename_id_column as renamed_feed
+from epiframe.operators.validation import normalize_feed, project_feed_columns, rename_id_column as renamed_feed
 from epiframe.plans import publish, reports, shares
 from epiframe.plans.context import CaseData
+from epiframe.plans.ingest import FeedLoad
 from epiframe.sources import jdbc
 from epiframe.sources.csv import write_csv
 from epiframe.sources.store import TableStore, ensure_shared_folder
@@ -84,7 +85,7 @@ def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_types(spark: SparkSession, folder: str) -> DataFrame:
     """Feed lines whose date, district code or counts do not fit their types."""
-    return _data(spark, folder).feed.type_rejects()
+    return FeedLoad(normalize_feed(_data(spark, folder).inputs.case_feed)).type_rejects()
 
 
 def validate_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,8 +99,8 @@ def dedupe_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_with_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine: every feed line not accepted, with one reason."""
-    return _data(spark, folder).feed.rejects
+    """Publish the accepted facts and, in the same run, the quarantine; the quarantine."""
+    return _store(spark, folder, with_facts=True).table("feed_rejects")
 
 
 def feed_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,8 +333,9 @@ def _report(spark: SparkSession, folder: str, **params) -> DataFrame:
 
 
 def case_report(spark: SparkSession, folder: str) -> DataFrame:
-    """National cumulative series, unfiltered."""
-    return _report(spark, folder, level="nation", cumulative=True)
+    """National cumulative series, unfiltered, written as a text file; the file read back."""
+    report = _report(spark, folder, level="nation", cumulative=True)
+    return _exported(report, ["date"]).orderBy("date")
 
 
 def case_report_state_week(spark: SparkSession, folder: str) -> DataFrame:
@@ -466,14 +468,21 @@ def share_ratio(spark: SparkSession, folder: str, group_id: str = "w80_pl") -> D
 # ------------------------------------------------------------------ stored tables
 
 
-def _store(spark: SparkSession, folder: str, with_facts: bool = False, with_hospitals: bool = False):
-    """A fresh store holding the dimensions (and, if asked, facts and hospitals)."""
+def _store(spark: SparkSession, folder: str, with_facts: bool = False, with_hospitals: bool | str = False):
+    """A fresh store holding the dimensions (and, if asked, facts and hospitals).
+
+    ``with_hospitals="if valid"`` leaves the hospital table empty when its file is refused.
+    """
 
     inputs = _data(spark, folder).inputs
     store = publish.open_store(TableStore.in_shared_folder(spark))
     publish.build_dimensions(store, inputs)
     if with_hospitals:
-        publish.load_hospitals(store, _hospital_fields(inputs.hospital_beds))
+        try:
+            publish.load_hospitals(store, _hospital_fields(inputs.hospital_beds))
+        except publish.InvalidHospitalLinesError:
+            if with_hospitals != "if valid":
+                raise
     if with_facts:
         publish.ingest_reports(store, inputs.case_feed)
     return store
@@ -532,7 +541,7 @@ def create_tables(spark: SparkSession, folder: str) -> DataFrame:
     feed ingest.
     """
 
-    store = _store(spark, folder, with_facts=True, with_hospitals=True)
+    store = _store(spark, folder, with_facts=True, with_hospitals="if valid")
     declared = store.create_tables(publish.TABLES)
     counts = [
         store.table(spec.name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(spec.name).alias("table_name"), "rows")
@@ -562,7 +571,7 @@ def sql_query(spark: SparkSession, folder: str) -> DataFrame:
 def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the capital's district with everything depending on it; remaining facts."""
 
-    store = _store(spark, folder, with_facts=True, with_hospitals=True)
+    store = _store(spark, folder, with_facts=True, with_hospitals="if valid")
     publish.delete_rows(store, "districts", F.col("district_id") == CAPITAL_DISTRICT)
     return store.table("report_facts")
 
@@ -603,20 +612,15 @@ def jdbc_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the one-week state report as a CSV file with a header; the file read back."""
-    report = case_report_state_week(spark, folder)
-    base = ensure_shared_folder(spark)
+    return _exported(case_report_state_week(spark, folder), ["state_code", "state_name", "date"])
+
+
+def _exported(report: DataFrame, order_by: list[str]) -> DataFrame:
+    """Write a report as a CSV file with a header into the shared folder, and read it."""
+    base = ensure_shared_folder(report.sparkSession)
     target = os.path.join(base.removeprefix("file:"), f"export-{uuid.uuid4().hex[:12]}")
-    path = write_csv(report, target, order_by=["state_code", "state_name", "date"])
-    return spark.read.csv(
-        path,
-        header=True,
-        schema=(
-            "state_code string, state_name string, date date, cases bigint, deaths bigint, "
-            "recoveries bigint, total_population bigint, target_population bigint"
-        ),
-        quote='"',
-        escape='"',
-    )
+    path = write_csv(report, target, order_by=order_by)
+    return report.sparkSession.read.csv(path, header=True, schema=report.schema, quote='"', escape='"')
 
 
 # ------------------------------------------------------------------ indicators

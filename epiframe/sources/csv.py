@@ -82,7 +82,9 @@ def with_line_numbers(df: DataFrame, first_line: int = 1, name: str = "line_no")
     ``df`` must come straight from a file scan. Each row is tagged with its file and
     split start (from the scan's metadata) and a row id that counts up within a task;
     the rows of all earlier splits of the same file are counted per split (a small
-    table, one row per split), and the running count gives each row its line. This
+    table, one row per split), and the running count gives each row its line. Blank lines
+    are not rows and are not counted, so lines keep their order but not always their
+    number in the file. ``name`` becomes the last column. This
     is two passes over the input and no sort of the rows themselves.
     """
     tagged = df.select(
@@ -100,7 +102,7 @@ def with_line_numbers(df: DataFrame, first_line: int = 1, name: str = "line_no")
     )
     numbered = tagged.join(offsets, ["_file", "_split"])
     line = F.col("_before") + (F.col("_row") - F.col("_first_row")) + F.lit(first_line)
-    return numbered.select(line.cast("bigint").alias(name), *df.columns)
+    return numbered.select(*df.columns, line.cast("bigint").alias(name))
 
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -> str:

@@ -14,6 +14,9 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from epiframe.sources.csv import read_csv, read_positional
 
 # Columns of each raw input, in file order, as the jobs receive them.
 CASE_FEED_COLUMNS = (
@@ -79,3 +82,25 @@ class RawInputs:
     def from_folder(cls, spark: SparkSession, folder: str) -> "RawInputs":
         """Read all inputs from a folder holding one Parquet table per input."""
         return cls(*(read_table(spark, folder, name) for name in TABLE_NAMES))
+
+    @classmethod
+    def from_text(cls, spark: SparkSession, folder: str) -> "RawInputs":
+        """Read all inputs from delimited text files, ``<folder>/<name>.csv``.
+
+        The hospital file has no header and separates its fields by semicolons; the others
+        have a header and commas. Feed values stay text, for its jobs check them line by
+        line; reference values that don't fit their declared type become null.
+        """
+        tables = []
+        for name in TABLE_NAMES:
+            path = os.path.join(folder, f"{name}.csv")
+            if name == "hospital_beds":
+                fields = dict(enumerate(HOSPITAL_COLUMNS[:-1]))
+                table = read_positional(spark, path, fields).select(*HOSPITAL_COLUMNS)
+            else:
+                table = read_csv(spark, path, line_numbers="line_no")
+            if name != "case_feed":
+                declared = [column.split() for column in SCHEMAS[name].split(", ")]
+                table = table.select(*[F.col(c).try_cast(kind).alias(c) for c, kind in declared])
+            tables.append(table)
+        return cls(*tables)

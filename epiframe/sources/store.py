@@ -58,6 +58,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: Versions of a table that a store keeps of those it has written: the current one, and
+#: earlier ones for readers that have not finished.
+KEPT_VERSIONS = 3
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A stored table: typed columns, primary key and foreign keys.
@@ -83,6 +88,8 @@ class TableStore:
         self.root = root.rstrip("/")
         self.database = database or f"epiframe_{uuid.uuid4().hex[:12]}"
         self.specs: dict[str, TableSpec] = {}
+        self._stages: list[str] = []
+        self._versions: dict[str, list[str]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
 
     @classmethod
@@ -156,12 +163,27 @@ class TableStore:
         """Point ``name`` at a written version in one catalog update."""
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.qualified(name))
+        versions = self._versions.setdefault(name, [])
+        versions.append(path)
+        while len(versions) > KEPT_VERSIONS:
+            self._remove(versions.pop(0))
+
+    def _remove(self, path: str) -> None:
+        """Delete a folder that this object has written itself."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        hadoop.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(hadoop, True)
+
+    def drop_stages(self) -> None:
+        """Remove the intermediate results that :meth:`stage` has written."""
+        while self._stages:
+            self._remove(self._stages.pop())
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate result once and read it back, cutting its lineage."""
         path = f"{self.root}/_stage/{name}-{uuid.uuid4().hex[:12]}"
+        self._stages.append(path)
         df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Location'")

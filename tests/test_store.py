@@ -112,7 +112,7 @@ def test_csv_round_trip_keeps_text(spark):
     path = write_csv(df, folder)
     back = read_csv(spark, path, line_numbers="line_no").orderBy("line_no").collect()
     assert [r["line_no"] for r in back] == [2, 3]
-    assert tuple(back[0])[1:] == ("a,b", "it's", ' "q" ', "Fjörd")
+    assert tuple(back[0])[:4] == ("a,b", "it's", ' "q" ', "Fjörd")
     assert back[1]["c3"] == "x" and back[1]["c1"] is None
 
 
