@@ -43,6 +43,7 @@ def term_weights(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique((pairs % np.uint64(TERM_SLOTS)).astype(np.int64), return_counts=True)
 
 
+@lru_cache(maxsize=4)
 def fingerprint(text: str | None) -> str:
     """Fixed-length fingerprint of a text; a null or blank text has only zeros.
 
@@ -81,8 +82,10 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            marks = {name: [fingerprint(t) for t in batch[text]] for text, name in columns.items()}
-            yield batch.drop(columns=list(columns)).assign(**marks)
+            # Row by row, so that a text met again at once is not sampled again.
+            rows = [[fingerprint(t) for t in texts] for texts in zip(*(batch[text] for text in columns))]
+            marks = pd.DataFrame(rows, columns=list(columns.values()), index=batch.index)
+            yield batch.drop(columns=list(columns)).join(marks)
 
     kept = [f for f in docs.schema.fields if f.name not in columns and f.name not in columns.values()]
     schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"`{n}` string" for n in columns.values()]
