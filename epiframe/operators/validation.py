@@ -56,13 +56,16 @@ def project_feed_columns(feed: DataFrame, id_column: str = "object_id") -> DataF
     return feed.select(id_column, *USED_FEED_COLUMNS)
 
 
-def normalize_feed(feed: DataFrame) -> DataFrame:
+def normalize_feed(feed: DataFrame, with_onset: bool = False) -> DataFrame:
     """Typed view of every feed line, with the first type-check failure as ``reason``.
 
     Columns: line_no, object_id, district_code (integer, before the borough merge),
     district_id (after it), group_id, report_date, n_cases, n_deaths, n_recovered and
-    reason (``bad_id``, ``bad_date``, ``bad_district``, ``bad_count`` or null).
+    reason (``bad_id``, ``bad_date``, ``bad_district``, ``bad_count`` or null). With
+    ``with_onset`` also onset_date, the day on which the illness began, where the feed
+    marks its reference date as one.
     """
+    onset = F.when(F.col("is_onset") == "1", parse_report_date("ref_date")).alias("onset_date")
     object_id = F.col(feed.columns[0]).try_cast("bigint")
     # The digit runs are computed in their own projection so they are evaluated once.
     with_runs = feed.select("*", age_digit_runs("age_group").alias("_age_runs"))
@@ -75,6 +78,7 @@ def normalize_feed(feed: DataFrame) -> DataFrame:
         int_text("n_cases").alias("n_cases"),
         int_text("n_deaths").alias("n_deaths"),
         int_text("n_recovered").alias("n_recovered"),
+        *([onset] if with_onset else []),
     )
     return typed.select(
         "line_no",
@@ -86,6 +90,7 @@ def normalize_feed(feed: DataFrame) -> DataFrame:
         "n_cases",
         "n_deaths",
         "n_recovered",
+        *(["onset_date"] if with_onset else []),
         first_reason(
             (F.col("object_id").isNotNull(), REASON_BAD_ID),
             (F.col("report_date").isNotNull(), REASON_BAD_DATE),
@@ -161,8 +166,8 @@ def reject_reasons(lines: DataFrame, winners: DataFrame) -> DataFrame:
     return flagged.select("line_no", "object_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def report_facts(winners: DataFrame) -> DataFrame:
-    """One fact row per accepted report; counts not above zero become 0."""
+def report_facts(winners: DataFrame, *extra: str) -> DataFrame:
+    """One fact row per accepted report, with ``extra`` columns; counts not above zero become 0."""
     return winners.select(
         F.col("object_id").alias("report_id"),
         "district_id",
@@ -171,4 +176,5 @@ def report_facts(winners: DataFrame) -> DataFrame:
         positive_or_zero("n_cases").alias("cases"),
         positive_or_zero("n_deaths").alias("deaths"),
         positive_or_zero("n_recovered").alias("recoveries"),
+        *extra,
     )

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from epiframe.operators import dimensions as dims
 from epiframe.operators.keys import BROADCAST_BYTES, broadcast_if_small
 from epiframe.operators.timeseries import daily_cube
+from epiframe.operators.validation import report_facts
 from epiframe.plans.ingest import FeedLoad, load_feed
+from epiframe.plans.reports import eligible_districts
 from epiframe.sources.store import materialize
 from epiframe.sources.inputs import RawInputs
 
@@ -82,16 +84,27 @@ class CaseData:
     def population(self) -> DataFrame:
         return self.small(dims.load_population(self.inputs.population_wide, self.districts, self.groups))
 
+    @cached_property
+    def eligible(self) -> DataFrame:
+        """Districts that unfiltered reports cover, with their state and total population."""
+        return self.small(eligible_districts(self.districts, self.states, self.population, None))
+
     # -------------------------------------------------------------- feed
 
     @cached_property
     def feed(self) -> FeedLoad:
         return load_feed(spread(self.inputs.case_feed), self.districts, self.groups)
 
-    @property
+    @cached_property
     def facts(self) -> DataFrame:
         return self.feed.facts
 
+    @cached_property
+    def facts_with_onset(self) -> DataFrame:
+        """Accepted reports with the day on which the illness began, where it is known."""
+        feed = load_feed(spread(self.inputs.case_feed), self.districts, self.groups, with_onset=True)
+        return report_facts(feed.winners, "onset_date")
+
     @cached_property
     def cube(self) -> DataFrame:
         """Accepted reports summed per district, group and day, stored once.

@@ -72,13 +72,13 @@ class FeedLoad:
         return reject_reasons(self.lines, self.winners)
 
 
-def load_feed(feed: DataFrame, districts: DataFrame, groups: DataFrame) -> FeedLoad:
+def load_feed(feed: DataFrame, districts: DataFrame, groups: DataFrame, with_onset: bool = False) -> FeedLoad:
     """Validate a raw feed against stored districts and groups.
 
     ``districts`` and ``groups`` should be broadcast-hinted by the caller when their size
     is known to be small; the feed itself is only scanned here.
     """
-    return FeedLoad(check_references(normalize_feed(feed), districts, groups))
+    return FeedLoad(check_references(normalize_feed(feed, with_onset), districts, groups))
 
 
 class RejectedLinesError(ValueError):

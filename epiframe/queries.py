@@ -29,7 +29,7 @@ from epiframe.operators import dimensions as dims
 from epiframe.operators import measures
 from epiframe.operators import timeseries as ts
 from epiframe.operators.validation import normalize_feed, project_feed_columns, rename_id_column as renamed_feed
-from epiframe.plans import publish, reports, shares
+from epiframe.plans import indicators, publish, reports, shares
 from epiframe.plans.context import CaseData
 from epiframe.plans.ingest import FeedLoad
 from epiframe.sources import jdbc
@@ -646,8 +646,51 @@ def hospital_load_7d(spark: SparkSession, folder: str) -> DataFrame:
     here instead of failing the job, so their districts show no beds.
     """
     data = _data(spark, folder)
-    lines = publish.hospital_lines(_hospital_fields(data.inputs.hospital_beds))
-    rows, _ = publish.check_hospitals(lines, data.districts)
     return reports.hospital_load(
-        data.cube, data.districts, data.states, data.groups, data.population, data.small(rows)
+        data.cube, data.districts, data.states, data.groups, data.population, _valid_hospitals(data)
     )
+
+
+def _valid_hospitals(data: CaseData) -> DataFrame:
+    lines = publish.hospital_lines(_hospital_fields(data.inputs.hospital_beds))
+    return data.small(publish.check_hospitals(lines, data.districts)[0])
+
+
+def beds_per_100k(spark: SparkSession, folder: str) -> DataFrame:
+    """Hospitals and beds per 100,000 inhabitants, per district and per state."""
+    data = _data(spark, folder)
+    return indicators.hospital_density(data.eligible, _valid_hospitals(data))
+
+
+def weekly_incidence_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases, deaths and incidence per week, state and age band, with totals."""
+    data = _data(spark, folder)
+    return indicators.weekly_incidence(data.cube, data.eligible, data.groups, data.population)
+
+
+def age_standardised_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Case and death rates per district, also adjusted to the national age and sex mix."""
+    data = _data(spark, folder)
+    return indicators.standardised_rates(data.cube, data.eligible, data.population)
+
+
+def incidence_alert_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a district's seven-day incidence stayed above 50."""
+    data = _data(spark, folder)
+    return indicators.alert_periods(data.cube, data.eligible, threshold=50)
+
+
+def reporting_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from onset of illness to the report, per district and month."""
+    return indicators.reporting_delays(_data(spark, folder).facts_with_onset)
+
+
+def reproduction_number(spark: SparkSession, folder: str) -> DataFrame:
+    """National cases by day of onset, with the seven-day reproduction number."""
+    return indicators.reproduction(_data(spark, folder).facts_with_onset)
+
+
+def case_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next week's expected cases per district, beside the forecasts for past weeks."""
+    data = _data(spark, folder)
+    return indicators.forecast(data.cube, data.eligible)
