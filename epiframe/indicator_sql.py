@@ -172,3 +172,10 @@ SELECT a.state_code, a.state_name, t.d, {", ".join(f"CAST(coalesce(c.{c}, 0) AS
   p.population, {_rate('coalesce(c.recent, 0)', 'p.population')}
 FROM areas a CROSS JOIN today t JOIN people p ON p.state_code = a.state_code
 LEFT JOIN counts c ON c.state_code = a.state_code"""
+
+
+ONSETS_WITHOUT_CAPITAL_SQL = f"""{BASE}
+SELECT object_id AS report_id, {_date('ref_date')} AS onset_date FROM case_feed
+WHERE is_onset = '1' AND {_date('ref_date')} IS NOT NULL
+  AND object_id IN (SELECT report_id FROM facts WHERE district_id <> 11000)
+QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY line_no) = 1"""

@@ -19,8 +19,8 @@ from epiframe.operators.timeseries import daily_cube
 from epiframe.operators.validation import report_facts
 from epiframe.plans.ingest import FeedLoad, load_feed
 from epiframe.plans.reports import eligible_districts
-from epiframe.sources.store import materialize
 from epiframe.sources.inputs import RawInputs
+from epiframe.sources.store import TableStore, materialize
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def spread(df: DataFrame) -> DataFrame:
 class CaseData:
     """Raw inputs plus their derived dimensions and validated feed."""
 
-    def __init__(self, spark: SparkSession, inputs: RawInputs, broadcast_bytes: int = BROADCAST_BYTES):
+    def __init__(self, spark: SparkSession, inputs: RawInputs | None, broadcast_bytes: int = BROADCAST_BYTES):
         self.spark = spark
         self.inputs = inputs
         self.broadcast_bytes = broadcast_bytes
@@ -48,6 +48,16 @@ class CaseData:
     def from_folder(cls, spark: SparkSession, folder: str) -> "CaseData":
         return cls(spark, RawInputs.from_folder(spark, folder))
 
+    @classmethod
+    def from_store(cls, store: TableStore) -> "CaseData":
+        """Published dimensions and reports, for reports that read no raw input."""
+        data = cls(store.spark, None)
+        dimensions = {"groups": "demographic_groups"} | {n: n for n in ("states", "districts", "population")}
+        for attribute, table in dimensions.items():
+            setattr(data, attribute, broadcast_if_small(store.table(table)))
+        data.facts = store.table("report_facts")
+        return data
+
     # -------------------------------------------------------------- size checks
 
     def small(self, df: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 
 from epiframe.functions import int_text
 from epiframe.operators import dimensions as dims
-from epiframe.operators.keys import BROADCAST_BYTES, broadcast_if_small
+from epiframe.operators.keys import BROADCAST_BYTES, broadcast_if_small, first_per_key
 from epiframe.plans.context import spread
 from epiframe.plans.ingest import FeedLoad, RejectedLinesError, load_feed
 from epiframe.sources.inputs import RawInputs
@@ -241,7 +241,28 @@ def load_hospitals(store: TableStore, positional: DataFrame) -> DataFrame:
     return store.table("hospitals")
 
 
-# ---------------------------------------------------------------- deletes
+# ---------------------------------------------------------------- inserts and deletes
+
+
+def insert_rows(store: TableStore, table: str, rows: DataFrame, order: str) -> int:
+    """Add those of ``rows`` that keep the keys of ``table``; returns how many were refused.
+
+    Refused are rows whose parent row is missing (or not named), whose primary key is stored
+    already, and all but the first by ``order`` of the others with the same primary key.
+    """
+    spec = store.specs[table]
+    kept = rows.select(*spec.schema.names, order)
+    for cols, (parent, pcols, _) in spec.foreign_keys.items():
+        stored = store.table(parent).select(*[F.col(p).alias(c) for p, c in zip(pcols, cols)])
+        kept = kept.join(stored, list(cols), "left_semi")
+    kept = kept.join(store.table(table), list(spec.primary_key), "left_anti")
+    try:
+        accepted = store.stage(table, first_per_key(kept, spec.primary_key, order).select(*spec.schema.names))
+        refused = rows.count() - accepted.count()
+        store.append(table, accepted)
+    finally:
+        store.drop_stages()
+    return refused
 
 
 class ReferencedRowsError(ValueError):

@@ -34,7 +34,8 @@ from epiframe.plans.context import CaseData
 from epiframe.plans.ingest import FeedLoad
 from epiframe.sources import jdbc
 from epiframe.sources.csv import write_csv
-from epiframe.sources.store import TableStore, ensure_shared_folder
+from epiframe.sources.inputs import RawInputs
+from epiframe.sources.store import TableSpec, TableStore, ensure_shared_folder
 
 MEASURES = reports.MEASURES
 
@@ -576,6 +577,22 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     return store.table("report_facts")
 
 
+def added_table_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Onset dates in a table added to the stored ones, after deleting the capital's district.
+
+    The added table refers to the reports: dates of reports that are not stored are refused,
+    and the district's reports take their dates with them.
+    """
+    store = _store(spark, folder, with_facts=True)
+    feed = _data(spark, folder).inputs.case_feed.where("is_onset = '1'")
+    dates = feed.select(F.col("object_id").alias("report_id"), report_date_of("ref_date").alias("onset_date"), "line_no")
+    to_reports = {("report_id",): ("report_facts", ("report_id",), publish.CASCADE)}
+    store.create_tables([TableSpec("onsets", dates.drop("line_no").schema, ("report_id",), to_reports)])
+    publish.insert_rows(store, "onsets", dates.where("onset_date is not null"), order="line_no")
+    publish.delete_rows(store, "districts", F.col("district_id") == CAPITAL_DISTRICT)
+    return store.table("onsets")
+
+
 def delete_state_blocked(spark: SparkSession, folder: str) -> DataFrame:
     """Try to delete the capital's state, which districts refer to; the states afterwards.
 
@@ -694,3 +711,18 @@ def case_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next week's expected cases per district, beside the forecasts for past weeks."""
     data = _data(spark, folder)
     return indicators.forecast(data.cube, data.eligible)
+
+
+def situation_report(spark: SparkSession, text_folder: str) -> DataFrame:
+    """Situation per state and for the nation, from text files by way of published tables.
+
+    The tables are built from the text files and published to a folder. A new session opens
+    that folder, reports from the stored reports and writes the result as a text file; the
+    file read back.
+    """
+    inputs = RawInputs.from_text(spark, text_folder)
+    store = publish.open_store(TableStore.in_shared_folder(spark))
+    publish.build_dimensions(store, inputs)
+    publish.ingest_reports(store, inputs.case_feed)
+    data = CaseData.from_store(TableStore.open(spark.newSession(), store.root))
+    return _exported(indicators.situation(data.cube, data.eligible), ["state_code"])

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.sources.csv import read_csv, read_positional
+from epiframe.sources.csv import read_csv, read_positional, with_line_numbers
 
 # Columns of each raw input, in file order, as the jobs receive them.
 CASE_FEED_COLUMNS = (
@@ -88,7 +88,8 @@ class RawInputs:
         """Read all inputs from delimited text files, ``<folder>/<name>.csv``.
 
         The hospital file has no header and separates its fields by semicolons; the others
-        have a header and commas. Feed values stay text, for its jobs check them line by
+        have a header and commas. A table may also be a folder of such files; those then need
+        a ``line_no`` column that fixes the order of all lines. Feed values stay text, for its jobs check them line by
         line; reference values that don't fit their declared type become null.
         """
         tables = []
@@ -98,7 +99,9 @@ class RawInputs:
                 fields = dict(enumerate(HOSPITAL_COLUMNS[:-1]))
                 table = read_positional(spark, path, fields).select(*HOSPITAL_COLUMNS)
             else:
-                table = read_csv(spark, path, line_numbers="line_no")
+                table = read_csv(spark, path)
+                if "line_no" not in table.columns:
+                    table = with_line_numbers(table, first_line=2)
             if name != "case_feed":
                 declared = [column.split() for column in SCHEMAS[name].split(", ")]
                 table = table.select(*[F.col(c).try_cast(kind).alias(c) for c, kind in declared])

@@ -9,11 +9,13 @@ Everything here lives under the cluster's shared checkpoint folder
   the session catalog. Declared keys are recorded as table properties. A table is
   replaced by writing a complete new version beside the old one and then pointing the
   catalog at it in one metadata step, so readers see the old or the new version, never
-  a partial one, and a failed write leaves the old version readable.
+  a partial one, and a failed write leaves the old version readable. The folder records
+  its tables and their current versions, so a later session can open it again.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 import uuid
@@ -81,15 +83,21 @@ class TableSpec:
 
 
 class TableStore:
-    """Versioned Parquet tables in their own catalog database under ``root``."""
+    """Versioned Parquet tables under ``root``, in a catalog database of this object's own.
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    Any number of sessions may read a folder; one at a time may write to it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database or f"epiframe_{uuid.uuid4().hex[:12]}"
+        self.database = f"epiframe_{uuid.uuid4().hex[:12]}"
         self.specs: dict[str, TableSpec] = {}
         self._stages: list[str] = []
         self._versions: dict[str, list[str]] = {}
+        self._current: dict[str, str] = {}
+        self._views: dict[str, str] = {}
+        self._records: list[str] = []
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
 
     @classmethod
@@ -100,6 +108,60 @@ class TableStore:
             base = base[len("file:"):]
         return cls(spark, os.path.join(base, name or f"store-{uuid.uuid4().hex[:12]}"))
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "TableStore":
+        """The tables and views that an earlier session published to the folder ``root``."""
+        store = cls(spark, root)
+        newest = store._newest_record()
+        if not newest:
+            raise FileNotFoundError(f"no published tables in {root}")
+        record = json.loads(spark.read.text(f"{store._record_folder}/{newest:09d}.json", wholetext=True).first()[0])
+        for table in record["tables"]:
+            keys = {tuple(cols): (parent, tuple(pcols), rule) for cols, parent, pcols, rule in table["foreign_keys"]}
+            spec = TableSpec(table["name"], StructType.fromJson(table["schema"]), tuple(table["primary_key"]), keys)
+            store._declare(spec, f"{store.root}/{table['version']}")
+        for name, query in record["views"].items():
+            store._define_view(name, query)
+        return store
+
+    @property
+    def _record_folder(self) -> str:
+        return f"{self.root}/_published"
+
+    def _newest_record(self) -> int:
+        """Number of the newest record in the folder; 0 if there is none."""
+        folder, files = self._hadoop(self._record_folder)
+        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+
+    def _record(self) -> None:
+        """Record the current tables and views under the next number, whole or not at all."""
+        tables = [
+            {
+                "name": spec.name,
+                "schema": spec.schema.jsonValue(),
+                "primary_key": spec.primary_key,
+                "foreign_keys": [(cols, *key) for cols, key in spec.foreign_keys.items()],
+                "version": self._current[spec.name].removeprefix(f"{self.root}/"),
+            }
+            for spec in self.specs.values()
+        ]
+        path = f"{self._record_folder}/{self._newest_record() + 1:09d}.json"
+        draft, files = self._hadoop(f"{path}.draft")
+        out = files.create(draft, True)
+        out.write(bytearray(json.dumps({"tables": tables, "views": self._views}).encode()))
+        out.close()
+        if not files.rename(draft, self._hadoop(path)[0]):
+            raise RuntimeError(f"{path} was written by another session")
+        self._records.append(path)
+        while len(self._records) > KEPT_VERSIONS:
+            self._remove(self._records.pop(0))
+
+    def _hadoop(self, path: str):
+        """A path and its file system, whichever kind of storage holds it."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop, hadoop.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
@@ -115,21 +177,28 @@ class TableStore:
         """
         rows = []
         for spec in specs:
-            self.specs[spec.name] = spec
-            fks = ";".join(
-                f"{','.join(cols)}->{parent}({','.join(pcols)}) on delete {rule}"
-                for cols, (parent, pcols, rule) in spec.foreign_keys.items()
-            )
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} ({spec.ddl_columns()}) USING parquet "
-                f"LOCATION '{self._version_path(spec.name)}' "
-                f"TBLPROPERTIES ('primary_key'='{','.join(spec.primary_key)}', 'foreign_keys'='{fks}')"
-            )
+            fks = self._declare(spec, self._version_path(spec.name))
             rows.append((spec.name, spec.ddl_columns(), ",".join(spec.primary_key), fks))
+        self._record()
         return self.spark.createDataFrame(
             rows, "table_name string, columns string, primary_key string, foreign_keys string"
         )
 
+    def _declare(self, spec: TableSpec, path: str) -> str:
+        """Declare a table whose rows lie in ``path``, unless it exists; its foreign keys as text."""
+        self.specs[spec.name] = spec
+        fks = ";".join(
+            f"{','.join(cols)}->{parent}({','.join(pcols)}) on delete {rule}"
+            for cols, (parent, pcols, rule) in spec.foreign_keys.items()
+        )
+        if spec.name not in self._current:
+            self.spark.sql(
+                f"CREATE TABLE {self.qualified(spec.name)} ({spec.ddl_columns()}) USING parquet LOCATION '{path}' "
+                f"TBLPROPERTIES ('primary_key'='{','.join(spec.primary_key)}', 'foreign_keys'='{fks}')"
+            )
+            self._current[spec.name] = path
+        return fks
+
     # ---------------------------------------------------------------- reading and writing
 
     def table(self, name: str) -> DataFrame:
@@ -163,6 +232,8 @@ class TableStore:
         """Point ``name`` at a written version in one catalog update."""
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.qualified(name))
+        self._current[name] = path
+        self._record()
         versions = self._versions.setdefault(name, [])
         versions.append(path)
         while len(versions) > KEPT_VERSIONS:
@@ -170,8 +241,8 @@ class TableStore:
 
     def _remove(self, path: str) -> None:
         """Delete a folder that this object has written itself."""
-        hadoop = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        hadoop.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(hadoop, True)
+        hadoop, files = self._hadoop(path)
+        files.delete(hadoop, True)
 
     def drop_stages(self) -> None:
         """Remove the intermediate results that :meth:`stage` has written."""
@@ -191,6 +262,11 @@ class TableStore:
 
     def create_view(self, name: str, query: str) -> None:
         """A view over stored tables; ``query`` may name tables as ``{table}``."""
+        self._define_view(name, query)
+        self._record()
+
+    def _define_view(self, name: str, query: str) -> None:
+        self._views[name] = query
         names = {n: self.qualified(n) for n in self.specs}
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query.format(**names)}")
 

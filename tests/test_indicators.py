@@ -17,6 +17,7 @@ CASES = {
     "age_standardised_rates": (Q.age_standardised_rates, S.STANDARDISED_RATES_SQL),
     "incidence_alert_periods": (Q.incidence_alert_periods, S.ALERT_PERIODS_SQL),
     "reporting_delay": (Q.reporting_delay, S.REPORTING_DELAYS_SQL),
+    "added_table_keys": (Q.added_table_keys, S.ONSETS_WITHOUT_CAPITAL_SQL),
     "reproduction_number": (Q.reproduction_number, S.REPRODUCTION_SQL),
 }
 

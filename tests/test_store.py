@@ -9,12 +9,16 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from epiframe.plans import publish
+from epiframe.indicator_sql import SITUATION_SQL
+from epiframe.plans import indicators, publish
+from epiframe.plans.context import CaseData
 from epiframe.plans.ingest import RejectedLinesError
 from epiframe.sources import jdbc
 from epiframe.sources.csv import read_csv, read_positional, write_csv
+from epiframe.sources.inputs import RawInputs
 from epiframe.sources.store import TableSpec, TableStore, ensure_shared_folder
 from fixture import FEED_ROWS, feed_row, raw_inputs
+from support import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, sample
 
 
 def _scratch(spark, prefix):
@@ -173,3 +177,36 @@ def test_feed_with_extra_bad_lines(spark, store):
     publish.ingest_reports(store, spark.createDataFrame(FEED_ROWS + extra, raw_inputs(spark).case_feed.schema))
     reasons = {r["line_no"]: r["reason"] for r in store.table("feed_rejects").collect()}
     assert reasons[20] == "bad_date" and reasons[21] == "bad_count" and reasons[22] == "bad_district"
+
+
+def test_a_later_session_reports_from_the_published_folder(spark):
+    inputs = RawInputs.from_folder(spark, sample("sf0.001"))
+    store = publish.open_store(TableStore.in_shared_folder(spark))
+    publish.build_dimensions(store, inputs)
+    publish.ingest_reports(store, inputs.case_feed)
+    later = TableStore.open(spark.newSession(), store.root)
+    assert later.specs == store.specs
+    assert later.sql("SELECT sum(n) FROM cases").first() == store.sql("SELECT sum(n) FROM cases").first()
+    data = CaseData.from_store(later)
+    situation = indicators.situation(data.cube, data.eligible)
+    assert_same_rows(rows_of_spark(situation), rows_of_duck(duck_for(sample("sf0.001")), SITUATION_SQL))
+    later.publish("report_facts", later.table("report_facts").limit(5))
+    assert TableStore.open(spark, store.root).table("report_facts").count() == 5
+
+
+def test_an_empty_folder_holds_no_tables(spark):
+    root = TableStore.in_shared_folder(spark).root
+    with pytest.raises(FileNotFoundError):
+        TableStore.open(spark, root)
+
+
+def test_inserted_rows_must_keep_the_keys(spark, store):
+    rows = spark.createDataFrame(
+        [(1001, "late", 5), (1001, "first", 2), (1002, "stored", 3), (99, "no such district", 1), (None, "none", 4)],
+        "district_id int, note string, line_no int",
+    )
+    to_districts = {("district_id",): ("districts", ("district_id",), publish.CASCADE)}
+    store.create_tables([TableSpec("notes", rows.drop("line_no").schema, ("district_id",), to_districts)])
+    assert publish.insert_rows(store, "notes", rows.where("note = 'stored'"), "line_no") == 0
+    assert publish.insert_rows(store, "notes", rows, "line_no") == 4
+    assert sorted(r.note for r in store.table("notes").collect()) == ["first", "stored"]
