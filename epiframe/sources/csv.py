@@ -18,9 +18,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Standard CSV: fields quoted with '"', a quote inside a field doubled.
-_CSV_QUOTING = {"quote": '"', "escape": '"'}
-_KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: Standard CSV: fields quoted with '"', a quote inside a field doubled, blanks kept.
+CSV_OPTIONS = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_csv(
@@ -37,7 +41,7 @@ def read_csv(
     (the header being line 1), which fixes source order for first-line-wins rules.
     """
     df = (
-        spark.read.options(**_CSV_QUOTING, **_KEEP_BLANKS)
+        spark.read.options(**CSV_OPTIONS)
         .option("header", "true")
         .option("inferSchema", "false")
         .option("sep", sep)
@@ -65,7 +69,7 @@ def read_positional(
     text. The result starts with ``line_numbers``: each row's line in its file, from 1.
     """
     df = (
-        spark.read.options(**_CSV_QUOTING, **_KEEP_BLANKS)
+        spark.read.options(**CSV_OPTIONS)
         .option("header", "false")
         .option("inferSchema", "false")
         .option("sep", sep)
@@ -115,7 +119,7 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -
     out = df.orderBy(*order_by) if order_by else df
     (
         out.coalesce(1)
-        .write.options(**_CSV_QUOTING, **_KEEP_BLANKS)
+        .write.options(**CSV_OPTIONS)
         .option("header", "true")
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")

@@ -1,144 +1,112 @@
 """Incremental feed ingest with Structured Streaming.
 
-Feed files arriving in a folder are read as a stream with a fixed schema. Each line is
-validated exactly as in the batch ingest (the stored districts and groups are static
-broadcast sides of stream-static joins). Two streaming queries share the source:
-
-* ``lines``: every validated line with its type or reference reason, appended to a
-  Parquet file sink (exactly once through the sink's commit log);
-* ``winners``: a stateful aggregation keeping, per report id, the lowest valid line
-  seen so far. Each micro-batch emits only the report ids whose winner changed, and
-  ``foreachBatch`` writes them to a folder named by the batch id, replacing what a
-  replayed batch wrote before, so a restart never counts a line twice.
-
-Progress lives in checkpoint folders; restarting with the same folders resumes after
-the last committed batch. :func:`current_facts` and :func:`current_rejects` read the
-published outcome: the latest winner per report id and the quarantine, equal to the
-batch ingest over the same lines.
+Feed files arrive in a folder as delimited text and are read as a stream with a fixed text
+schema. Lines are checked exactly as in the batch ingest. Each micro-batch adds its accepted
+reports to the facts and its other lines, with their reasons, to the quarantine; it reads
+only the ids of earlier reports, to tell which ones are taken.
+
+A batch counts once its commit row is written, after both tables. A stop before that leaves
+an attempt that no reader sees, and a batch that runs again after a restart counts once, so
+nothing is lost or repeated. No result is changed or removed.
 """
 
 from __future__ import annotations
 
-import os
-from dataclasses import dataclass
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from epiframe.operators.keys import first_per_key
-from epiframe.sources.store import materialize
+from epiframe.operators.keys import broadcast_if_small
 from epiframe.operators.validation import (
-    REASON_DUPLICATE_ID,
+    REPORT_FACT_COLUMNS,
     check_references,
+    choose_winners,
     normalize_feed,
+    reject_reasons,
     report_facts,
 )
+from epiframe.sources.csv import CSV_OPTIONS
+from epiframe.sources.inputs import CASE_FEED_COLUMNS
 
-
-@dataclass(frozen=True)
-class StreamLayout:
-    """Folders of one streaming ingest, all under a shared root."""
-
-    root: str
-
-    @property
-    def lines(self) -> str:
-        return os.path.join(self.root, "lines")
-
-    @property
-    def winners(self) -> str:
-        return os.path.join(self.root, "winner_updates")
-
-    def checkpoint(self, query: str) -> str:
-        return os.path.join(self.root, "_checkpoints", query)
+FEED_TEXT_SCHEMA = ", ".join(f"{c} string" for c in CASE_FEED_COLUMNS)
+_BATCH = "batch bigint, attempt string"
+_SCHEMAS = {
+    "facts": (
+        "report_id bigint, district_id int, group_id string, report_date date, "
+        f"cases int, deaths int, recoveries int, line_no bigint, {_BATCH}"
+    ),
+    "rejects": f"line_no bigint, object_id bigint, reason string, {_BATCH}",
+}
 
 
 def start_ingest_stream(
     spark: SparkSession,
     source: str,
-    schema: StructType,
     districts: DataFrame,
     groups: DataFrame,
-    layout: StreamLayout,
-    file_format: str = "parquet",
+    root: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Start the two streaming queries over the feed files in ``source``.
-
-    ``schema`` is the feed's fixed schema (its first column is the report id).
-    ``districts`` and ``groups`` are the stored dimensions, broadcast to the stream.
-    With ``available_now`` the queries process what has arrived and stop.
+) -> StreamingQuery:
+    """Start to ingest the feed files in ``source`` into tables under ``root``.
+
+    The files have a header and the feed's columns, ``line_no`` last. Files arrive in line
+    order: of the lines with one report id, the lowest of the first batch wins. ``districts``
+    and ``groups`` are stored tables, hinted for broadcast by the caller if they are small.
+    With ``available_now`` the query ingests what has arrived and stops; starting it again
+    with the same ``root`` goes on from there.
     """
-    reader = spark.readStream.schema(schema).format(file_format)
-    if file_format == "csv":
-        reader = reader.option("header", "true").option("quote", '"').option("escape", '"')
+    reader = spark.readStream.schema(FEED_TEXT_SCHEMA).options(**CSV_OPTIONS, header="true")
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    feed = reader.load(source)
-    # Static sides are checkpointed so the streaming plan only sees their stored rows.
-    lines = check_references(
-        normalize_feed(feed), F.broadcast(materialize(districts)), F.broadcast(materialize(groups))
-    )
-
-    def trigger(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-
-    lines_query = trigger(
-        lines.writeStream.format("parquet")
-        .option("path", layout.lines)
-        .option("checkpointLocation", layout.checkpoint("lines"))
-        .outputMode("append")
-    ).start()
-
-    valid = lines.where(F.col("reason").isNull()).drop("reason")
-    others = [c for c in valid.columns if c not in ("object_id", "line_no")]
-    best = valid.groupBy("object_id").agg(F.min(F.struct("line_no", *others)).alias("_best"))
-    winners = best.select("object_id", *[F.col(f"_best.{c}").alias(c) for c in ["line_no", *others]])
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(layout.winners, f"batch={batch_id}"))
-
-    winners_query = trigger(
-        winners.writeStream.outputMode("update")
-        .foreachBatch(write_updates)
-        .option("checkpointLocation", layout.checkpoint("winners"))
-    ).start()
-    return [lines_query, winners_query]
-
-
-def run_until_caught_up(queries: list[StreamingQuery]) -> None:
-    """Wait for the queries to finish the data that has arrived, then stop them."""
-    for query in queries:
-        query.awaitTermination()
-        query.stop()
-        if query.exception():
-            raise query.exception()
-
-
-def current_winners(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """The winning line per report id over every update written so far."""
-    updates = spark.read.parquet(layout.winners).drop("batch")
-    return first_per_key(updates, ["object_id"])
-
-
-def current_facts(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """One fact row per accepted report, as the batch ingest gives for the same lines."""
-    return report_facts(current_winners(spark, layout))
-
-
-def current_rejects(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """The quarantine: lines with a type or reference reason, and losing duplicates."""
-    lines = spark.read.parquet(layout.lines)
-    checked = lines.where(F.col("reason").isNotNull()).select("line_no", "object_id", "reason")
-    won = current_winners(spark, layout).select("object_id", F.col("line_no").alias("_winner_line"))
-    losers = (
-        lines.where(F.col("reason").isNull())
-        .select("line_no", "object_id")
-        .join(won, "object_id")
-        .where(F.col("line_no") != F.col("_winner_line"))
-        .select("line_no", "object_id", F.lit(REASON_DUPLICATE_ID).alias("reason"))
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    lines = check_references(normalize_feed(reader.csv(source)), districts, groups)
+    writer = lines.writeStream.foreachBatch(lambda batch, number: _ingest_batch(batch, number, root))
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return writer.option("checkpointLocation", f"{root}/_progress").trigger(**trigger).start()
+
+
+def streamed_facts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per accepted report, as the batch ingest gives for the same lines."""
+    return _committed(spark, root, "facts").select(*REPORT_FACT_COLUMNS)
+
+
+def streamed_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine: every line not accepted, with its reason."""
+    return _committed(spark, root, "rejects").select("line_no", "object_id", "reason")
+
+
+def _ingest_batch(lines: DataFrame, number: int, root: str) -> None:
+    """Write the facts and rejects of one batch, then the row that makes them count."""
+    spark = lines.sparkSession
+    lines = lines.persist()
+    winners = choose_winners(lines.where("reason is null")).persist()
+    taken = spark.createDataFrame([], "object_id bigint, _taken_by bigint")
+    if number:
+        # The batch's ids go to the earlier reports, which are scanned but not shuffled.
+        ids = broadcast_if_small(winners.select("object_id"))
+        earlier = _committed(spark, root, "facts").where(F.col("batch") < number)
+        taken = earlier.select(F.col("report_id").alias("object_id"), F.col("line_no").alias("_taken_by")).join(
+            ids, "object_id", "left_semi"
+        )
+    judged = winners.join(taken, "object_id", "left")
+    new = judged.where("_taken_by is null")
+    holders = judged.select(
+        "object_id",
+        F.coalesce("_taken_by", "line_no").alias("line_no"),
+        (F.col("valid_lines") + F.col("_taken_by").isNotNull().cast("int")).alias("valid_lines"),
     )
-    return checked.unionByName(losers)
+    attempt = f"run-{uuid.uuid4().hex}"
+    for table, rows in (("facts", report_facts(new, "line_no")), ("rejects", reject_reasons(lines, holders))):
+        rows.write.parquet(f"{root}/{table}/batch={number}/attempt={attempt}")
+    spark.createDataFrame([(number, attempt)], _BATCH).coalesce(1).write.mode("append").parquet(f"{root}/commits")
+    winners.unpersist()
+    lines.unpersist()
+
+
+def _committed(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Rows of the finished batches; of a batch that finished twice, one attempt."""
+    commits = spark.read.schema(_BATCH).parquet(f"{root}/commits")
+    attempts = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return spark.read.schema(_SCHEMAS[table]).parquet(f"{root}/{table}").join(attempts, ["batch", "attempt"], "left_semi")
