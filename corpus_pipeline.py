@@ -15,15 +15,27 @@ from pyspark.sql import functions as F
 from epiframe.llm.mixing import mix_sources
 from epiframe.llm.near_duplicates import near_duplicates
 from epiframe.llm.packing import pack_certified, token_pieces
-from epiframe.llm.quality import quality_rules
+from epiframe.llm.quality import quality_rules, without_lines
 from epiframe.llm.secret_scan import find_secrets, redact
 from epiframe.operators.keys import broadcast_if_small
 from epiframe.sources.store import ensure_shared_folder, materialize
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return _without(docs, quality_rules(docs))
+    """Documents that pass the quality rules, without the lines that many of a host's share.
+
+    Rows that repeat an id share one verdict; rows without an id stay as they are.
+    """
+    verdicts = (
+        quality_rules(docs)
+        .where("doc_id is not null and (not kept or size(frequent_lines) > 0)")
+        .groupBy(F.col("doc_id").alias("judged_id"))
+        .agg(F.min("kept").alias("kept"), F.max("frequent_lines").alias("lines"))
+    )
+    found = broadcast_if_small(materialize(verdicts))
+    judged = docs.join(found, docs["doc_id"] == found["judged_id"], "left").where(F.coalesce(found["kept"], F.lit(True)))
+    text = without_lines(docs["text"], found["lines"]).alias("text")
+    return _with_lengths(judged.select(*[text if c == "text" else docs[c] for c in docs.columns]))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,7 +46,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with every secret in their texts masked."""
     masked = find_secrets(docs).withColumn("text", redact(F.col("text"), F.col("secret_spans")))
-    return masked.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    return _with_lengths(masked).select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -66,6 +78,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
+def _with_lengths(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
     """Documents but those judged not to be kept; rows without an id stay."""
     rejected = judged.where("not kept and doc_id is not null").select("doc_id").distinct()
