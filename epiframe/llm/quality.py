@@ -72,8 +72,14 @@ def quality_rules(
 
 
 def without_lines(text: Column, keys: Column) -> Column:
-    """The text without the lines whose keys :func:`quality_rules` reported as frequent."""
-    lines = F.filter(F.split(text, "\n", -1), lambda line: ~F.array_contains(keys, _line_key(_levelled(line))))
+    """The text without the lines whose keys :func:`quality_rules` reported as frequent.
+
+    The first and last lines of private keys stay: without them the key could not be found.
+    """
+    lines = F.filter(
+        F.split(text, "\n", -1),
+        lambda line: ~F.array_contains(keys, _line_key(_levelled(line))) | line.contains("PRIVATE KEY-----"),
+    )
     return F.when(F.size(keys) > 0, F.array_join(lines, "\n")).otherwise(text)
 
 

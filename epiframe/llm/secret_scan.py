@@ -24,6 +24,16 @@ class SecretRule:
     least_length: int = 0
 
 
+#: From the BEGIN line through the END line, or else through what follows of the key: long
+#: runs of base64, shorter ones that fill a line or end in padding, and encryption headers.
+#: Possessive repeats keep the work in proportion to the text and the stack flat.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:(?:[^-]|-(?!----(?:BEGIN|END) )){0,20000}+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    r"|(?:(?:\\[nrt]|[\s\"'+>\\])*+(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/]++={1,2}+)"
+    r"|(?:\r?\n|\\n)[\x20\t>]*+[A-Za-z0-9+/]++(?=[\x20\t]*+(?:[\r\n\\\"']|$)))*+)"
+)
+
 #: Rules in the order that breaks ties between spans of the same start.
 RULES = (
     SecretRule(
@@ -34,7 +44,7 @@ RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{12,}"),
     SecretRule("hex", r"[0-9a-f]{32,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_app", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_api", r"AIza[A-Za-z0-9_-]{35}"),
