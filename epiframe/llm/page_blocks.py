@@ -15,6 +15,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags whose text is never part of the page.
 UNSEEN = frozenset("head script style noscript template title textarea select iframe object svg".split())
+#: Tags that can stand in a page's head; any other tag, or text, ends a head left open.
+IN_HEAD = frozenset("title meta link base style script noscript template".split())
 #: An opening tag ends these open ones, as far as the nearest listed container.
 ENDED_BY = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -60,7 +62,14 @@ class _Blocks(HTMLParser):
         self.unseen -= sum(tag in UNSEEN for tag, _, _ in self.open[position:])
         del self.open[position:]
 
+    def end_head(self) -> None:
+        """End an open head, unless what comes now is inside one of its elements."""
+        if self.open and self.open[-1][0] == "head":
+            self.pop_to(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag == "body":
@@ -90,6 +99,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.unseen:
             self.parts.append(data)
             if any(tag == "a" for tag, _, _ in self.open):

@@ -20,6 +20,12 @@ def test_blocks_of_broken_markup():
     assert page_blocks(None) == page_blocks("") == page_blocks("<p> </p>") == []
 
 
+def test_a_head_without_end_tag_hides_no_text():
+    head = "<html><head><meta charset=utf-8><title>t</title><noscript><p>n</p></noscript><style>s</style>\n"
+    for rest in ("<article><p>text</p></article></html>", "<b>text</b>", "text", "</head><p>text", "<body><p>text"):
+        assert [b.text for b in page_blocks(head + rest)] == ["text"]
+
+
 def test_main_text_of_pages(spark):
     html = (
         "<html><head><title>t</title></head><body><nav><a href='/'>Home</a></nav><article><h1>Title</h1>"
