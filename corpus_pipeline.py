@@ -39,8 +39,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return _without(docs, near_duplicates(docs))
+    """One document of each group of near copies, which share four fifths of their shingles."""
+    return _without(docs, near_duplicates(docs, min_percent=80))
 
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

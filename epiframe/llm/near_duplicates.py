@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,8 +15,9 @@ from epiframe.llm.components import connected_components
 from epiframe.llm.superminhash import band_keys, shingle_set, signature
 from epiframe.sources.store import materialize
 
-#: 24 bands of 6 slots miss a pair of similarity 0.85 once in 90,000 times.
-BANDS, ROWS_PER_BAND = 24, 6
+#: Most slots of a signature, most slots of a band, and how often a pair that is just similar
+#: enough may share no band.
+MOST_SLOTS, MOST_ROWS, MISSED = 144, 6, 1.5e-5
 #: Shingles that one side of a comparison task holds at most, on average.
 BLOCK_SHINGLES = 400_000
 
@@ -34,15 +36,15 @@ def near_duplicates(
     null id joins the group of an identified copy of its text, else it is kept with a null
     group.
 
-    1. Each text gives the digest of its whole shingle set and 24 band keys of its
-       signature. Equal sets collapse to one class before anything is compared, so
+    1. Each text gives the digest of its whole shingle set and the band keys of its
+       signature (see :func:`banding`). Equal sets collapse to one class before anything is compared, so
        thousands of exact copies cost one row per task.
     2. Classes that share a band key fall into one candidate cluster.
     3. Clusters meet in tasks of bounded size, which compare full shingle sets and return
        a spanning forest of the confirmed links, never the pairs. A cluster above the
        bound is cut into blocks, and every pair of blocks meets once.
     """
-    sketch = materialize(_sketches(docs, words_per_shingle))
+    sketch = materialize(_sketches(docs, words_per_shingle, *banding(min_percent)))
     classes = materialize(
         sketch.where(F.col("set_key").isNotNull())
         .groupBy("set_key")
@@ -63,7 +65,21 @@ def near_duplicates(
     )
 
 
-def _sketches(docs: DataFrame, words_per_shingle: int) -> DataFrame:
+def banding(min_percent: int) -> tuple[int, int]:
+    """Number of bands and slots in each: the longest bands that miss too few pairs to matter.
+
+    24 bands of 6 miss a pair of similarity 0.85 once in 86,000 times, 28 bands of 5 one of
+    0.80 once in 67,000 times.
+    """
+    for rows in range(MOST_ROWS, 0, -1):
+        shared = min(max(min_percent, 1) / 100, 0.99) ** rows
+        bands = math.ceil(math.log(MISSED) / math.log1p(-shared))
+        if bands * rows <= MOST_SLOTS:
+            break
+    return bands, rows
+
+
+def _sketches(docs: DataFrame, words_per_shingle: int, bands: int, rows_per_band: int) -> DataFrame:
     """Set size, set digest and band keys of every row; null digest for an empty set."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -73,7 +89,7 @@ def _sketches(docs: DataFrame, words_per_shingle: int) -> DataFrame:
                 elements = shingle_set(text, words_per_shingle)
                 if len(elements):
                     digest = hashlib.blake2b(elements.tobytes(), digest_size=16).digest()
-                    rows.append((doc_id, len(elements), digest, band_keys(signature(elements, BANDS * ROWS_PER_BAND), ROWS_PER_BAND)))
+                    rows.append((doc_id, len(elements), digest, band_keys(signature(elements, bands * rows_per_band), rows_per_band)))
                 else:
                     rows.append((doc_id, 0, None, None))
             out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "bands"])

@@ -42,6 +42,15 @@ def test_every_stage_does_its_part(spark, documents):
     assert {r.doc_id for r in packed} == {r.doc_id for r in mixed}
 
 
+def test_copies_that_share_four_fifths_are_one_document(spark):
+    words = prose(7, 200).split()
+    edited = ["changed" if i in (40, 80, 120, 160) else w for i, w in enumerate(words)]  # 176 of 216 shingles
+    more = ["changed" if i in (20, 50, 80, 110, 140) else w for i, w in enumerate(words[::-1])]  # 171 of 221
+    texts = [words, edited, words[::-1], more]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    assert {r.doc_id for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()} == {0, 2, 3}
+
+
 def test_stages_on_an_empty_table(spark, documents):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents.limit(0), "").count() == 0
