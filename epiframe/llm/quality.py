@@ -9,6 +9,8 @@ from epiframe.sources.store import materialize
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
+#: Window hashes kept of a text to measure overlaps, and how many of them look for its copies.
+SKETCH, PROBES = 128, 16
 
 
 def quality_rules(
@@ -30,11 +32,9 @@ def quality_rules(
     ``frequent_lines`` (keys for :func:`without_lines`) and ``kept``.
 
     A line, with white space and digits levelled and in lower case, is frequent when more
-    than ``max_documents`` documents of the host hold it. Copies of one text don't make its
-    lines frequent: documents count by origin (their smallest, or else largest, window hash,
-    which copies and near copies mostly share), the most common origin is left out, and the
-    others must be three tenths of all. So documents that have most of their text in common
-    are left to near-duplicate removal. A document is depleted, and rejected, when frequent
+    than ``max_documents`` documents of the host hold it. Near copies of one text, which share
+    four fifths of their 3-word windows or more, count as one document, so they don't make its
+    lines frequent. A document is depleted, and rejected, when frequent
     lines leave less than ``min_left_percent`` of its characters: it is put together from
     stock lines. Null hosts are one host. A null or empty text has no words and fails.
 
@@ -43,22 +43,16 @@ def quality_rules(
     """
     stats = materialize(_statistics(docs, host, min_words, max_repeat_percent))
     lines = materialize(
-        stats.select("_row", "_host", "_origins", F.explode("_lines").alias("line"))
-        .groupBy("_row", "_host", "_origins", F.col("line.key").alias("key"))
+        stats.select("_row", "_host", F.explode("_lines").alias("line"))
+        .groupBy("_row", "_host", F.col("line.key").alias("key"))
         .agg(F.sum("line.chars").alias("chars"))
     )
-    frequent = (
-        lines.select("_host", "key", F.posexplode("_origins").alias("end", "origin"))
-        .groupBy("_host", "key", "end", "origin")
-        .count()
-        .groupBy("_host", "key", "end")
-        .agg(F.sum("count").alias("documents"), (F.sum("count") - F.max("count")).alias("others"))
-        .where((F.col("others") > max_documents) & (10 * F.col("others") >= 3 * F.col("documents")))
-        .select("_host", "key")
-        .distinct()
-    )
+    # Only documents with a line that many hold, copies included, need a look at their copies.
+    common = materialize(lines.join(_held_by_more(lines, max_documents), ["_host", "key"]))
+    sketches = materialize(stats.select("_row", "_host", "_sketch").join(common.select("_row").distinct(), "_row"))
+    frequent = _held_by_more(common.join(_near_copies(sketches), "_row", "left_anti"), max_documents)
     held = (
-        lines.join(frequent, ["_host", "key"])
+        common.join(frequent, ["_host", "key"])
         .groupBy("_row")
         .agg(F.sum("chars").alias("frequent_chars"), F.collect_list("key").alias("frequent_lines"))
     )
@@ -67,7 +61,7 @@ def quality_rules(
         stats.join(held, "_row", "left")
         .withColumn("frequent_chars", F.coalesce("frequent_chars", F.lit(0).cast("bigint")))
         .withColumn("kept", ~F.col("base_failed") & (100 * left >= min_left_percent * F.col("line_chars")))
-        .drop("_row", "_host", "_origins", "_lines")
+        .drop("_row", "_host", "_sketch", "_lines")
     )
 
 
@@ -83,6 +77,38 @@ def without_lines(text: Column, keys: Column) -> Column:
     return F.when(F.size(keys) > 0, F.array_join(lines, "\n")).otherwise(text)
 
 
+def _held_by_more(lines: DataFrame, max_documents: int) -> DataFrame:
+    return lines.groupBy("_host", "key").count().where(F.col("count") > max_documents).select("_host", "key")
+
+
+def _near_copies(sketches: DataFrame, min_percent: int = 80) -> DataFrame:
+    """``_row`` of every document that is a near copy of an earlier one of its host.
+
+    A document is compared with the first that holds each of its smallest window hashes, if
+    they have two of these in common, so the work grows with the documents and not their pairs.
+    """
+    probes = sketches.select("_row", "_host", F.size("_sketch").alias("size"), F.explode(F.slice("_sketch", 1, PROBES)).alias("hash"))
+    firsts = probes.groupBy("_host", "hash").agg(F.min("_row").alias("first"), F.max("_row").alias("last"))
+    pairs = (
+        probes.join(firsts.where("first < last").drop("last"), ["_host", "hash"])
+        .where("first < _row")
+        .groupBy("_row", "first")
+        .agg(F.count("*").alias("common"), F.first("size").alias("size"))
+        .where(f"common >= 2 or size < {PROBES}")
+        .select("_row", "first")
+    )
+    earlier = sketches.select(F.col("_row").alias("first"), F.col("_sketch").alias("other"))
+    # The smallest hashes of both texts together are a random sample of all their windows.
+    sample = F.slice(F.sort_array(F.array_union("_sketch", "other")), 1, SKETCH)
+    compared = (
+        pairs.join(sketches.select("_row", "_sketch"), "_row")
+        .join(earlier, "first")
+        .select("_row", sample.alias("sample"), F.array_intersect("_sketch", "other").alias("both"))
+    )
+    overlap = 100 * F.size(F.array_intersect("both", "sample")) >= min_percent * F.size("sample")
+    return compared.where(overlap).select("_row").distinct()
+
+
 def _levelled(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[ \t\x0B\f\r0-9]+", " ")
 
@@ -112,11 +138,12 @@ def _statistics(docs: DataFrame, host: str, min_words: int, max_repeat_percent:
     )
     hashed = words.select("*", F.transform(triples, lambda t: F.xxhash64(t["w0"], t["w1"], t["w2"])).alias("windows"))
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
+    hashes = F.when(F.size("windows") > 0, F.col("windows")).otherwise(F.array(F.xxhash64("words")))
     counted = hashed.select(
         "doc_id",
         "_row",
         "_host",
-        F.array(F.array_min("windows"), F.array_max("windows")).alias("_origins"),
+        F.slice(F.sort_array(F.array_distinct(F.transform(hashes, lambda h: F.shiftright(h, 32).cast("int")))), 1, SKETCH).alias("_sketch"),
         "_lines",
         F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
