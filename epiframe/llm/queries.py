@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epiframe.llm.license_scan import license_digests
 from epiframe.llm.main_text import extract_main_text
 from epiframe.llm.mixing import mix_sources
 from epiframe.llm.near_duplicates import near_duplicates
@@ -59,3 +60,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return extract_main_text(read(spark, folder, "pages"))
+
+
+def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    return license_digests(read(spark, folder, "documents"))
