@@ -13,6 +13,7 @@ from epiframe.llm.main_text import extract_main_text
 from epiframe.llm.mixing import mix_sources
 from epiframe.llm.near_duplicates import near_duplicates
 from epiframe.llm.packing import pack_certified, packed_sequences, token_pieces
+from epiframe.llm.phrases import collocations
 from epiframe.llm.quality import quality_rules
 from epiframe.llm.secret_scan import secret_digests
 from epiframe.llm.url_filter import filter_urls
@@ -65,3 +66,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that every document names or quotes."""
     return license_digests(read(spark, folder, "documents"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together most firmly."""
+    return collocations(read(spark, folder, "documents"))
