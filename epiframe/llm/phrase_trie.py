@@ -1,90 +1,112 @@
-"""Counts of word sequences in bounded memory: a shallow trie whose leaves are hash tables."""
+"""Counts of word sequences in bounded memory: a shallow trie whose leaves are hash tables.
+
+Sequences of up to four words are pairs of 64-bit numbers: the ids of the first two words,
+and of the last two. Ids start at 1; 0 stands for no word. Whole arrays are handled at once.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-#: Entries above which a hash table bursts into one for each next word.
-BURST = 4096
+import numpy as np
+
+from epiframe.llm.superminhash import mix
+
+#: Sequences above which a hash table bursts into two.
+BURST = 200_000
+
+Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def distinct(first: np.ndarray, last: np.ndarray) -> Counts:
+    """The different sequences in order of their word ids, and how often each occurs."""
+    order = np.lexsort((last, first)) if last.any() else np.argsort(first, kind="stable")
+    first, last = first[order], last[order]
+    starts = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (last[1:] != last[:-1]))[: len(first)])
+    return first[starts], last[starts], np.diff(np.append(starts, len(first)))
+
 
+class HashTable:
+    """Counts by sequence, with open addressing; at least half of the slots stay free."""
 
-class Branch:
-    """The sequences that share a beginning: their count if they end here, else by next word."""
+    def __init__(self, slots: int = 1024):
+        self.first, self.last, self.counts = (np.zeros(slots, dtype=np.int64) for _ in range(3))
+        self.used = 0
 
-    __slots__ = ("below", "count")
+    def add(self, first: np.ndarray, last: np.ndarray, counts: np.ndarray) -> None:
+        """Add to the counts of different sequences."""
+        if 2 * (self.used + len(first)) > len(self.counts):
+            held = self.entries()
+            self.__init__(1 << (2 * (self.used + len(first))).bit_length())
+            self.add(*held)
+        mask = np.uint64(len(self.counts) - 1)
+        keys = mix(first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + last.view(np.uint64))
+        slots = (keys & mask).astype(np.int64)
+        while len(first):
+            # Of the sequences that want the same free slot, the last one gets it.
+            free = self.counts[slots] == 0
+            self.first[slots[free]], self.last[slots[free]] = first[free], last[free]
+            found = (self.first[slots] == first) & (self.last[slots] == last)
+            self.used += int(np.count_nonzero(found & free))
+            self.counts[slots[found]] += counts[found]
+            first, last, counts = first[~found], last[~found], counts[~found]
+            slots = slots[~found] + 1 & int(mask)
 
-    def __init__(self):
-        self.below: dict[int, Branch | dict[tuple, int]] = {}
-        self.count = 0
+    def entries(self) -> Counts:
+        """All sequences in order of their word ids, and their counts."""
+        held = np.flatnonzero(self.counts)
+        held = held[np.lexsort((self.last[held], self.first[held]))]
+        return self.first[held], self.last[held], self.counts[held]
 
 
 class PhraseTrie:
-    """How often each sequence of word ids was added.
+    """How often each sequence was added.
 
-    Few sequences share most beginnings, so those lie in one hash table with the rest of the
-    sequence as its key. A table that grows bursts into a branch with a table for each next
-    word. When ``entries`` passes a limit, :meth:`spill` hands out the largest subtrees whole.
+    A branch stands for a range of first words, or of second words after one first word, and
+    ends in a hash table. A table that grows bursts: its branch divides, if possible between two
+    first words. When ``entries`` passes a limit, :meth:`spill` hands out the largest branches.
     """
 
     def __init__(self, burst: int = BURST):
-        self.root = Branch()
+        self.starts, self.tables = [0], [HashTable()]
         self.burst = burst
-        self.entries = 0
-
-    def add(self, phrase: tuple[int, ...], count: int) -> None:
-        branch = self.root
-        for depth, word in enumerate(phrase, 1):
-            below = branch.below.get(word)
-            if below is None:
-                below = branch.below[word] = {}
-            if type(below) is dict:
-                rest = phrase[depth:]
-                if rest in below:
-                    below[rest] += count
-                else:
-                    below[rest] = count
-                    self.entries += 1
-                    if len(below) > self.burst:
-                        branch.below[word] = self._burst(below)
-                return
-            branch = below
-        self.entries += not branch.count
-        branch.count += count
-
-    def _burst(self, table: dict[tuple, int]) -> Branch:
-        branch = Branch()
-        for rest, count in table.items():
-            if rest:
-                branch.below.setdefault(rest[0], {})[rest[1:]] = count
-            else:
-                branch.count = count
-        return branch
-
-    def spill(self, keep: int = 0) -> Iterator[tuple[tuple[int, ...], int]]:
-        """Remove whole subtrees, the largest first, until ``keep`` entries are left.
-
-        Returns their sequences and counts; each subtree is a run in order of its word ids.
-        """
-        sizes = {word: _size(below) for word, below in self.root.below.items()}
-        for word in sorted(sizes, key=lambda w: (-sizes[w], w)):
-            if self.entries <= keep:
-                break
-            self.entries -= sizes[word]
-            yield from _run((word,), self.root.below.pop(word))
-
 
-def _size(below: Branch | dict) -> int:
-    if type(below) is dict:
-        return len(below)
-    return bool(below.count) + sum(map(_size, below.below.values()))
+    @property
+    def entries(self) -> int:
+        return sum(table.used for table in self.tables)
+
+    def add(self, first: np.ndarray, last: np.ndarray, counts: np.ndarray) -> None:
+        """Add counts of different sequences, given in order of their word ids."""
+        ends = [*np.searchsorted(first, self.starts[1:]).tolist(), len(first)]
+        for branch in range(len(self.starts) - 1, -1, -1):
+            start, end = ends[branch - 1] if branch else 0, ends[branch]
+            if start < end:
+                self.tables[branch].add(first[start:end], last[start:end], counts[start:end])
+                if self.tables[branch].used > self.burst:
+                    self._burst(branch)
+
+    def _burst(self, branch: int) -> None:
+        first, last, counts = self.tables[branch].entries()
+        middle = int(first[len(first) // 2])
+        for start in (middle >> 32 << 32, middle, middle + 1):
+            cut = int(np.searchsorted(first, start))
+            if 0 < cut < len(first):
+                halves = HashTable(), HashTable()
+                halves[0].add(first[:cut], last[:cut], counts[:cut])
+                halves[1].add(first[cut:], last[cut:], counts[cut:])
+                self.tables[branch : branch + 1] = halves
+                self.starts.insert(branch + 1, start)
+                return
 
+    def spill(self, keep: int = 0) -> Iterator[Counts]:
+        """Empty whole branches, the largest first, until ``keep`` sequences are left.
 
-def _run(start: tuple[int, ...], below: Branch | dict) -> Iterator[tuple[tuple[int, ...], int]]:
-    if type(below) is dict:
-        for rest in sorted(below):
-            yield start + rest, below[rest]
-        return
-    if below.count:
-        yield start, below.count
-    for word in sorted(below.below):
-        yield from _run((*start, word), below.below[word])
+        Each gives one run, in order of the word ids.
+        """
+        left = self.entries
+        for branch in sorted(range(len(self.tables)), key=lambda b: -self.tables[b].used):
+            if left <= keep:
+                break
+            left -= self.tables[branch].used
+            run, self.tables[branch] = self.tables[branch].entries(), HashTable()
+            yield run

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiframe.llm.phrase_trie import PhraseTrie
+from epiframe.llm.phrase_trie import PhraseTrie, distinct
 from epiframe.llm.superminhash import mix
 from epiframe.sources.store import materialize
 
 #: Words of the longest phrase.
 LONGEST = 4
 #: Characters that are split into words at once, and sequences that a task holds at most.
-CHUNK_CHARS, HELD_PHRASES = 500_000, 500_000
+CHUNK_CHARS, HELD_PHRASES = 4_000_000, 2_000_000
 #: Bits, as a power of two, of the filter that tells which shorter phrases are frequent: 16 MB.
 FILTER_BITS = 27
 
@@ -118,67 +118,72 @@ def count_phrases(
     """
     held = docs.sparkSession.sparkContext.broadcast(known) if known is not None else None
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trie, names = PhraseTrie(), Vocabulary()
-        for batch in batches:
-            for lang, texts in batch.groupby(batch["lang"].fillna("und"))["text"]:
-                language = names[b"\n" + lang.encode()]
-                for text in chunks(texts):
-                    ids = names.ids(text)
-                    starts = phrase_starts(ids, names, lang, lengths[0] - 1, held and held.value, filter_bits)
-                    for length in lengths:
-                        if length > lengths[0]:
-                            starts = starts[:-1] & starts[1:]
-                        at = np.flatnonzero(starts)
-                        for phrase, times in Counter(zip(*[ids[at + i].tolist() for i in range(length)])).items():
-                            trie.add((*phrase, language), times)
-                    if trie.entries > held_phrases:
-                        yield from runs(trie, names, held_phrases // 2)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tries: dict[str, PhraseTrie] = {}
+        names = Vocabulary()
+        for lang, text in chunks(batches):
+            ids = names.ids(text)
+            starts = phrase_starts(ids, names, lang, lengths[0] - 1, held and held.value, filter_bits)
+            for length in lengths:
+                if length > lengths[0]:
+                    starts = starts[:-1] & starts[1:]
+                at = np.flatnonzero(starts)
+                words = [ids[at + i] if i < length else np.zeros(len(at), dtype=np.int64) for i in range(LONGEST)]
+                tries.setdefault(lang, PhraseTrie()).add(*distinct(words[0] << 32 | words[1], words[2] << 32 | words[3]))
+            if sum(trie.entries for trie in tries.values()) > held_phrases:
+                for spilled, trie in tries.items():
+                    yield from runs(spilled, trie, names, trie.entries // 2)
             if len(names.words) > held_phrases:
-                yield from runs(trie, names, 0)
-                trie, names = PhraseTrie(), Vocabulary()
-        yield from runs(trie, names, 0)
+                for spilled, trie in tries.items():
+                    yield from runs(spilled, trie, names, 0)
+                tries, names = {}, Vocabulary()
+        for spilled, trie in tries.items():
+            yield from runs(spilled, trie, names, 0)
 
-    found = docs.select("lang", "text").mapInPandas(count, "lang string, phrase string, count bigint")
+    found = docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, count bigint")
     beginning = F.xxhash64("lang", F.substring_index("phrase", " ", 2)).alias("beginning")
     merged = found.select("*", beginning).repartition("beginning").groupBy("beginning", "lang", "phrase")
     return merged.agg(F.sum("count").alias("count")).drop("beginning")
 
 
-def chunks(texts: Iterable[str | None]) -> Iterator[str]:
-    """All texts in parts of about ``CHUNK_CHARS``; long ones are cut where a piece ends."""
-    held, size = [], 0
-    for text in texts:
-        text, start = text or "", 0
-        while len(text) - start > CHUNK_CHARS and (cut := _SEPARATORS.search(text, start + CHUNK_CHARS)):
-            yield text[start : cut.start()]
-            start = cut.end()
-        held.append(text[start:])
-        size += len(held[-1])
-        if size > CHUNK_CHARS:
-            yield "\n".join(held)
-            held, size = [], 0
-    yield "\n".join(held)
-
+def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+    """All texts by language, joined to parts of about ``CHUNK_CHARS``.
 
-def runs(trie: PhraseTrie, names: Vocabulary, keep: int) -> Iterator[pd.DataFrame]:
+    A long text is cut where a piece ends.
+    """
+    held: dict[str, list[str]] = {}
+    size = 0
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+            lang, text, start = "und" if lang is None else lang, text or "", 0
+            while len(text) - start > CHUNK_CHARS and (cut := _SEPARATORS.search(text, start + CHUNK_CHARS)):
+                yield lang, text[start : cut.start()]
+                start = cut.end()
+            held.setdefault(lang, []).append(text[start:])
+            size += len(text) - start
+            if size > CHUNK_CHARS:
+                yield from ((lang, "\n".join(texts)) for lang, texts in held.items())
+                held, size = {}, 0
+    yield from ((lang, "\n".join(texts)) for lang, texts in held.items())
+
+
+def runs(lang: str, trie: PhraseTrie, names: Vocabulary, keep: int) -> Iterator[pa.RecordBatch]:
     """What the trie spills, as rows of ``lang``, ``phrase`` and ``count``."""
-    spilled, words = trie.spill(keep), names.words
-    while part := list(islice(spilled, 50_000)):
-        yield pd.DataFrame(
-            {
-                "lang": [words[ids[-1]][1:].decode() for ids, _ in part],
-                "phrase": [b" ".join([words[i] for i in ids[:-1]]).decode() for ids, _ in part],
-                "count": [count for _, count in part],
-            }
-        )
+    words = pa.array(names.words, pa.binary())
+    for run in trie.spill(keep):
+        for start in range(0, len(run[0]), 50_000):
+            first, last, counts = (column[start : start + 50_000] for column in run)
+            ids = [first >> 32, first & 0xFFFFFFFF, last >> 32, last & 0xFFFFFFFF]
+            parts = [words.take(pa.array(part, mask=part == 0)) for part in ids]
+            phrase = pc.binary_join_element_wise(*parts, b" ", null_handling="skip").cast(pa.string())
+            yield pa.record_batch([pa.array([lang] * len(counts), pa.string()), phrase, pa.array(counts)], ["lang", "phrase", "count"])
 
 
 class Vocabulary(dict):
     """Ids of words in the order in which they were met; id 0 ends a piece."""
 
     def __init__(self):
-        super().__init__({_END: 0})
+        super().__init__({b"": 0, _END: 0})
         self.words = [_END]
         self.hashes = np.zeros(1, dtype=np.uint64)
 
@@ -188,10 +193,15 @@ class Vocabulary(dict):
         return number
 
     def ids(self, text: str) -> np.ndarray:
-        words = text.encode().lower().translate(_ENDS).replace(b"\n", b" . ").split()
-        return np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
+        """Ids of the text's words; each distinct word is looked up once."""
+        divided = text.encode().lower().translate(_ENDS).replace(b"\n", b" . ")
+        words = pc.ascii_split_whitespace(pa.array([divided.decode()], pa.large_string())).flatten().dictionary_encode()
+        distinct_words = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self.__getitem__, distinct_words), dtype=np.int64, count=len(distinct_words))
+        return ids[words.indices.to_numpy()]
 
     def hashed(self, ids: np.ndarray) -> np.ndarray:
+        """Hashes of words, by their ids."""
         new = self.words[len(self.hashes) :]
         if new:
             self.hashes = np.append(self.hashes, word_hashes(new))

@@ -4,26 +4,31 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from epiframe.llm.phrase_trie import PhraseTrie
+from epiframe.llm.phrase_trie import PhraseTrie, distinct
 from epiframe.llm.phrases import collocations
 
 SCHEMA = "doc_id bigint, text string, lang string, rank string"
 
 
 def test_trie_counts_whatever_it_spills():
-    source = random.Random(1)
-    trie, expected, found = PhraseTrie(burst=5), Counter(), Counter()
-    for _ in range(20_000):
-        phrase = tuple(source.randint(0, 6) for _ in range(source.randint(1, 4)))
-        expected[phrase] += 2
-        trie.add(phrase, 2)
+    random = np.random.default_rng(1)
+    trie, expected, found = PhraseTrie(burst=50), Counter(), Counter()
+    for _ in range(60):
+        first, last = random.integers(0, 5, (2, 400)) << 32 | random.integers(1, 7, (2, 400))
+        expected.update(zip(first.tolist(), last.tolist()))
+        trie.add(*distinct(first, last))
         if trie.entries > 300:
-            for ids, count in trie.spill(100):
-                found[ids] += count
+            for run in trie.spill(100):
+                rows = list(zip(*(column.tolist() for column in run)))
+                assert rows == sorted(rows)
+                found.update({(a, b): count for a, b, count in rows})
             assert trie.entries <= 100
-    found.update(dict(trie.spill()))
+    assert len(trie.tables) > 5
+    for run in trie.spill():
+        found.update({(a, b): count for a, b, count in zip(*(column.tolist() for column in run))})
     assert found == expected and trie.entries == 0
 
 
