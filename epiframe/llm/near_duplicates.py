@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from epiframe.llm.components import connected_components
 from epiframe.llm.superminhash import band_keys, shingle_set, signature
+from epiframe.operators.keys import broadcast_if_small
 from epiframe.sources.store import materialize
 
 #: Most slots of a signature, most slots of a band, and how often a pair that is just similar
@@ -32,9 +33,10 @@ def near_duplicates(
     ``component_id`` (smallest id reachable over links, its own without any) and ``kept``
     (whether it is that smallest document). Documents are linked where
     ``100 * |A and B| >= min_percent * |A or B|``. A null or wordless text has an empty set
-    and no links. Rows that repeat an id are each judged by their own text. A row with a
-    null id joins the group of an identified copy of its text, else it is kept with a null
-    group.
+    and no links. Rows are told apart by id and text: of rows that repeat an id, each is judged
+    by its own text, and only the group's first stays. ``text_key``, a hash of the text, tells
+    them apart in the result; rows that repeat both are kept or not together. Ids that are null
+    come after all others, and a group without any id has a null one.
 
     1. Each text gives the digest of its whole shingle set and the band keys of its
        signature (see :func:`banding`). Equal sets collapse to one class before anything is compared, so
@@ -45,23 +47,28 @@ def near_duplicates(
        bound is cut into blocks, and every pair of blocks meets once.
     """
     sketch = materialize(_sketches(docs, words_per_shingle, *banding(min_percent)))
+    member = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     classes = materialize(
         sketch.where(F.col("set_key").isNotNull())
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
+        .agg(F.min(member).alias("member"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
     clusters = _candidate_clusters(classes)
-    links = _confirmed_links(docs, clusters, min_percent, words_per_shingle, block_shingles)
-    groups = connected_components(links)
-    labels = classes.select("set_key", "node").join(groups, "node", "left").select(
-        "set_key", F.coalesce("component", "node").alias("component")
+    links = _confirmed_links(docs, classes, clusters, min_percent, words_per_shingle, block_shingles)
+    groups = materialize(classes.select("set_key", "node", "member").join(connected_components(links), "node"))
+    leaders = broadcast_if_small(materialize(groups.groupBy("component").agg(F.min("member").alias("leader"))))
+    led = groups.join(leaders, "component").select("set_key", "leader")
+    labels = classes.select("set_key", "member").join(led, "set_key", "left").select(
+        "set_key", F.coalesce("leader", "member").alias("leader")
     )
-    component = F.coalesce("component", "doc_id")
+    own = F.col("set_key").isNull()
     return sketch.join(labels, "set_key", "left").select(
         "doc_id",
         "n_shingles",
-        component.alias("component_id"),
-        F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"),
+        F.when(own, F.col("doc_id")).otherwise(F.col("leader.doc_id")).alias("component_id"),
+        (own | member.eqNullSafe(F.col("leader"))).alias("kept"),
+        "text_key",
     )
 
 
@@ -85,24 +92,28 @@ def _sketches(docs: DataFrame, words_per_shingle: int, bands: int, rows_per_band
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for text in batch["text"]:
                 elements = shingle_set(text, words_per_shingle)
                 if len(elements):
                     digest = hashlib.blake2b(elements.tobytes(), digest_size=16).digest()
-                    rows.append((doc_id, len(elements), digest, band_keys(signature(elements, bands * rows_per_band), rows_per_band)))
+                    rows.append((len(elements), digest, band_keys(signature(elements, bands * rows_per_band), rows_per_band)))
                 else:
-                    rows.append((doc_id, 0, None, None))
-            out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "bands"])
-            yield out.assign(doc_id=batch["doc_id"].array)
+                    rows.append((0, None, None))
+            out = pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands"])
+            yield pd.concat([batch[["doc_id", "text_key"]], out.set_index(batch.index)], axis=1)
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInPandas(
-        sketch, "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>"
+    return _keyed(docs).mapInPandas(
+        sketch, "doc_id bigint, text_key bigint, n_shingles bigint, set_key binary, bands array<bigint>"
     )
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+
+
 def _candidate_clusters(classes: DataFrame) -> DataFrame:
     """``node``, ``cluster`` and size of every class that shares a band key with another."""
-    keys = classes.where("node is not null").select("node", F.explode("bands").alias("key"))
+    keys = classes.select("node", F.explode("bands").alias("key"))
     buckets = keys.groupBy("key").agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
     links = (
         keys.join(buckets.where("lowest < highest").select("key", "lowest"), "key")
@@ -110,13 +121,21 @@ def _candidate_clusters(classes: DataFrame) -> DataFrame:
         .select(F.col("node").alias("a"), F.col("lowest").alias("b"))
     )
     members = connected_components(links).withColumnRenamed("component", "cluster")
-    return materialize(members.join(classes.groupBy("node").agg(F.max("n_shingles").alias("n_shingles")), "node"))
+    return materialize(members.join(classes.select("node", "n_shingles"), "node"))
 
 
 def _confirmed_links(
-    docs: DataFrame, clusters: DataFrame, min_percent: int, words_per_shingle: int, block_shingles: int
+    docs: DataFrame,
+    classes: DataFrame,
+    clusters: DataFrame,
+    min_percent: int,
+    words_per_shingle: int,
+    block_shingles: int,
 ) -> DataFrame:
-    """Spanning links (``a``, ``b``) of the similar pairs in each cluster."""
+    """Spanning links (``a``, ``b``) of the similar pairs in each cluster.
+
+    Only texts that stand for a class in a cluster are shuffled, and one of rows repeated whole.
+    """
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     # One block meets itself; of several, each meets every other one.
@@ -127,7 +146,11 @@ def _confirmed_links(
         .select("node", "cluster", "own", F.explode(others).alias("other"))
         .select("node", "cluster", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
     )
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text")
+    wanted = clusters.select("node").join(classes, "node").select("node", "member.doc_id", "member.text_key")
+    wanted = broadcast_if_small(materialize(wanted)).alias("wanted")
+    keyed = _keyed(docs).alias("keyed")
+    same = (F.col("keyed.text_key") == F.col("wanted.text_key")) & F.col("keyed.doc_id").eqNullSafe(F.col("wanted.doc_id"))
+    texts = keyed.join(wanted, same).groupBy("node").agg(F.min("text").alias("text"))
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         nodes = group["node"].to_numpy()

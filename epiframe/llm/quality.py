@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epiframe.operators.keys import broadcast_if_small
 from epiframe.sources.store import materialize
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -17,6 +18,7 @@ def quality_rules(
     docs: DataFrame,
     host: str = "source",
     max_documents: int = 20,
+    max_document_percent: float = 5.0,
     min_left_percent: int = 30,
     min_words: int = 50,
     max_repeat_percent: int = 50,
@@ -29,12 +31,14 @@ def quality_rules(
     ``n_repeat_words`` (words in 3-word windows that occur twice or more); ``base_failed``
     (fewer than ``min_words`` words, or more than ``max_repeat_percent`` of them repeated);
     ``line_chars`` and ``frequent_chars`` (characters in all lines and in frequent ones);
-    ``frequent_lines`` (keys for :func:`without_lines`) and ``kept``.
-
-    A line, with white space and digits levelled and in lower case, is frequent when more
-    than ``max_documents`` documents of the host hold it. Near copies of one text, which share
-    four fifths of their 3-word windows or more, count as one document, so they don't make its
-    lines frequent. A document is depleted, and rejected, when frequent
+    ``frequent_lines`` (keys for :func:`without_lines`); ``kept``; and ``text_key``, a hash that
+    tells rows with the same id apart.
+
+    A line, with white space and digits levelled and in lower case, is frequent when more than
+    ``max_document_percent`` of the host's different texts hold it, and more than
+    ``max_documents``. So the same mix of lines is judged alike in a large host and a small
+    one. Near copies of one text, which share four fifths of their 3-word windows or more, count
+    as one holder, so they don't make its lines frequent. A document is depleted, and rejected, when frequent
     lines leave less than ``min_left_percent`` of its characters: it is put together from
     stock lines. Null hosts are one host. A null or empty text has no words and fails.
 
@@ -47,10 +51,13 @@ def quality_rules(
         .groupBy("_row", "_host", F.col("line.key").alias("key"))
         .agg(F.sum("line.chars").alias("chars"))
     )
+    texts = stats.where("size(_lines) > 0").select("_host", F.xxhash64("_sketch").alias("text")).distinct()
+    most = F.greatest(F.lit(max_documents), F.count("*") * max_document_percent / 100).alias("most")
+    limits = broadcast_if_small(materialize(texts.groupBy("_host").agg(most)))
     # Only documents with a line that many hold, copies included, need a look at their copies.
-    common = materialize(lines.join(_held_by_more(lines, max_documents), ["_host", "key"]))
+    common = materialize(lines.join(_held_by_more(lines, limits), ["_host", "key"]))
     sketches = materialize(stats.select("_row", "_host", "_sketch").join(common.select("_row").distinct(), "_row"))
-    frequent = _held_by_more(common.join(_near_copies(sketches), "_row", "left_anti"), max_documents)
+    frequent = _held_by_more(common.join(_near_copies(sketches), "_row", "left_anti"), limits)
     held = (
         common.join(frequent, ["_host", "key"])
         .groupBy("_row")
@@ -77,8 +84,9 @@ def without_lines(text: Column, keys: Column) -> Column:
     return F.when(F.size(keys) > 0, F.array_join(lines, "\n")).otherwise(text)
 
 
-def _held_by_more(lines: DataFrame, max_documents: int) -> DataFrame:
-    return lines.groupBy("_host", "key").count().where(F.col("count") > max_documents).select("_host", "key")
+def _held_by_more(lines: DataFrame, limits: DataFrame) -> DataFrame:
+    """Lines that more documents hold than the host's limit allows."""
+    return lines.groupBy("_host", "key").count().join(limits, "_host").where("count > most").select("_host", "key")
 
 
 def _near_copies(sketches: DataFrame, min_percent: int = 80) -> DataFrame:
@@ -122,6 +130,7 @@ def _statistics(docs: DataFrame, host: str, min_words: int, max_repeat_percent:
     # Each step reads arrays that the step before has stored, outside of lambdas.
     words = docs.select(
         "doc_id",
+        F.xxhash64("text").alias("text_key"),
         F.monotonically_increasing_id().alias("_row"),
         F.xxhash64(F.coalesce(F.col(host).cast("string"), F.lit(""))).alias("_host"),
         F.filter(F.split(F.btrim(text, F.lit(WHITE_SPACE)), r"[\x20\x09-\x0D]+", -1), lambda w: w != "").alias("words"),
@@ -141,6 +150,7 @@ def _statistics(docs: DataFrame, host: str, min_words: int, max_repeat_percent:
     hashes = F.when(F.size("windows") > 0, F.col("windows")).otherwise(F.array(F.xxhash64("words")))
     counted = hashed.select(
         "doc_id",
+        "text_key",
         "_row",
         "_host",
         F.slice(F.sort_array(F.array_distinct(F.transform(hashes, lambda h: F.shiftright(h, 32).cast("int")))), 1, SKETCH).alias("_sketch"),

@@ -51,6 +51,16 @@ def test_copies_that_share_four_fifths_are_one_document(spark):
     assert {r.doc_id for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()} == {0, 2, 3}
 
 
+def test_rows_are_removed_by_their_own_text(spark):
+    a, b = prose(1, 200), prose(2, 200)
+    rows = [(5, a), (5, b), (3, b + " end"), (7, a[::-1]), (7, a[::-1]), (8, "too short"), (8, prose(3, 90)), (None, "short")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "'s' as source", "1L as n_chars")
+    good = corpus_pipeline.good_documents(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in good.collect()) == sorted([*rows[:5], rows[6]])
+    distinct = corpus_pipeline.distinct_documents(spark, good, "")
+    assert sorted((r.doc_id, r.text) for r in distinct.collect()) == sorted([rows[0], rows[2], rows[3], rows[6]])
+
+
 def test_stages_on_an_empty_table(spark, documents):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents.limit(0), "").count() == 0
