@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm.mixing import mix_sources
@@ -24,23 +24,36 @@ from epiframe.sources.store import ensure_shared_folder, materialize
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that many of a host's share.
 
-    Rows that repeat an id share one verdict; rows without an id stay as they are.
+    Every row is judged by its own text.
     """
     verdicts = (
         quality_rules(docs)
-        .where("doc_id is not null and (not kept or size(frequent_lines) > 0)")
-        .groupBy(F.col("doc_id").alias("judged_id"))
-        .agg(F.min("kept").alias("kept"), F.max("frequent_lines").alias("lines"))
+        .where("not kept or size(frequent_lines) > 0")
+        .groupBy("doc_id", "text_key")
+        .agg(F.min("kept").alias("good"), F.max("frequent_lines").alias("stock"))
     )
-    found = broadcast_if_small(materialize(verdicts))
-    judged = docs.join(found, docs["doc_id"] == found["judged_id"], "left").where(F.coalesce(found["kept"], F.lit(True)))
-    text = without_lines(docs["text"], found["lines"]).alias("text")
-    return _with_lengths(judged.select(*[text if c == "text" else docs[c] for c in docs.columns]))
+    judged = docs.alias("docs").join(broadcast_if_small(materialize(verdicts)).alias("v"), _same_text(), "left")
+    text = without_lines(F.col("docs.text"), F.col("v.stock")).alias("text")
+    kept = judged.where(F.coalesce("v.good", F.lit(True)))
+    return _with_lengths(kept.select(*[text if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns]))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, which share four fifths of their shingles."""
-    return _without(docs, near_duplicates(docs, min_percent=80))
+    """One document of each group of near copies, which share four fifths of their shingles.
+
+    Of rows that repeat both id and text, one stays.
+    """
+    judged = materialize(near_duplicates(docs, min_percent=80).groupBy("doc_id", "text_key", "kept").count())
+    rejected = broadcast_if_small(judged.where("not kept")).alias("v")
+    left = docs.alias("docs").join(rejected, _same_text(), "left_anti").select(docs.columns)
+    repeated = judged.where("kept and count > 1")
+    if repeated.isEmpty():
+        return left
+    repeated = broadcast_if_small(repeated).alias("v")
+    once = left.alias("docs").join(repeated, _same_text(), "left_semi").select(docs.columns)
+    return left.alias("docs").join(repeated, _same_text(), "left_anti").select(docs.columns).unionByName(
+        once.dropDuplicates(["doc_id", "text"])
+    )
 
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -82,7 +95,6 @@ def _with_lengths(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """Documents but those judged not to be kept; rows without an id stay."""
-    rejected = judged.where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(materialize(rejected)), "doc_id", "left_anti").select(docs.columns)
+def _same_text() -> Column:
+    """Whether a document is the one that a verdict ``v`` speaks of."""
+    return (F.xxhash64("docs.text") == F.col("v.text_key")) & F.col("docs.doc_id").eqNullSafe(F.col("v.doc_id"))
