@@ -11,13 +11,15 @@ from epiframe import queries
 from epiframe.operators.dimensions import population_share
 from epiframe.plans import publish
 from epiframe.plans.ingest import RejectedLinesError
-from epiframe.sources.inputs import RawInputs
+from epiframe.sources.inputs import TABLE_NAMES, RawInputs
 from epiframe.sources.store import TableStore, TableSpec
 
 
 def test_a_replaced_file_is_read_afresh(spark, tmp_path):
     folder = tmp_path / "inputs"
-    shutil.copytree(sample("sf0.001"), folder)
+    folder.mkdir()
+    for name in TABLE_NAMES:  # contents only: the sample may be read-only
+        shutil.copyfile(f"{sample('sf0.001')}/{name}.parquet", folder / f"{name}.parquet")
     assert queries.dim_states(spark, str(folder)).count() == 16
     accepted = queries.control_totals(spark, str(folder)).first()["accepted"]
     postal = spark.read.parquet(f"{folder}/postal_codes.parquet").where("state_code in ('HH', 'SL', 'BE', 'HB')")
