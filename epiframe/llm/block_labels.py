@@ -6,20 +6,27 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from epiframe.llm.page_blocks import Block
+from epiframe.llm.page_blocks import Block, Element
+
+
+def form(block: Block) -> list[str]:
+    """What the model sees of a block itself: its tag and its text's form."""
+    return [
+        f"tag {block.element.block_tag if block.element else ''}",
+        f"words {min((block.text.count(' ') + 1).bit_length(), 7)}",
+        f"linked {int(block.linked * 3)}",
+        f"sentence {block.text[-1] in '.!?:;…。！？'}",
+        "any",
+    ]
 
 
 def features(block: Block) -> list[str]:
-    """What the model sees of a block: tags and class words above it, and its text's form."""
-    words = block.text.count(" ") + 1
-    found = {f"in {tag}" for tag in block.tags if tag not in ("html", "body")}
-    found |= {f"named {name}" for name in block.names}
-    found.add(f"tag {block.tags[-1] if block.tags else ''}")
-    found.add(f"words {min(words.bit_length(), 7)}")
-    found.add(f"linked {int(block.linked * 3)}")
-    found.add(f"sentence {block.text[-1] in '.!?:;…。！？'}")
-    found.add("any")
-    return sorted(found)
+    """All that the model sees of a block: its form, and the tags and class words above it."""
+    found, element = form(block), block.element
+    while element:
+        found += element.told
+        element = element.above
+    return found
 
 
 @dataclass
@@ -35,8 +42,16 @@ class BlockLabeller:
             return []
         (stay, enter), (leave, remain) = self.moves.tolist()
         other, main, back = 0.0, 0.0, []
+        above: dict[Element | None, float] = {None: 0.0}
         for i, block in enumerate(blocks):
-            score = sum(self.weights.get(f, 0.0) for f in features(block))
+            # What an element adds to a block's score is the same for all blocks below it.
+            path, element = [], block.element
+            while element not in above:
+                path.append(element)
+                element = element.above
+            for inner in reversed(path):
+                above[inner] = above[inner.above] + sum(self.weights.get(f, 0.0) for f in inner.told)
+            score = above[block.element] + sum(self.weights.get(f, 0.0) for f in form(block))
             if i:
                 back.append((main + leave > other + stay, main + remain > other + enter))
                 other, main = max(other + stay, main + leave), max(other + enter, main + remain)

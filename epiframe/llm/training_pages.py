@@ -19,6 +19,9 @@ MAIN = (
     '<div class="post-content">|</div>',
     '<div class="entry">|</div>',
     '<section class="story text">|</section>',
+    "<div>|</div>",
+    '<div class="x1 c2">|</div>',
+    "<div><div>|</div></div>",
 )
 #: Containers around a page's main text: navigation, notices, adverts and the like.
 AROUND = (
@@ -45,6 +48,8 @@ WITHIN = (
     '<section class="comments">|</section>',
     '<div id="comments" class="comment reply">|</div>',
     '<ol class="commentlist discussion responses">|</ol>',
+    '<div id="disqus_thread">|</div>',
+    '<div class="thread replies respond feedback">|</div>',
     "<aside>|</aside>",
     '<div class="related recommended more">|</div>',
     '<div class="share social">|</div>',

@@ -1,6 +1,12 @@
 """Page parsing and the block model, on made-up pages."""
 
-from epiframe.llm.main_text import default_labeller, extract_main_text
+import itertools
+import time
+
+import pytest
+
+from epiframe.llm.block_labels import BlockLabeller, features
+from epiframe.llm.main_text import default_labeller, extract_main_text, extract_text
 from epiframe.llm.page_blocks import page_blocks
 from epiframe.llm.training_pages import labelled_pages
 
@@ -39,3 +45,42 @@ def test_main_text_of_pages(spark):
     assert sorted((r.page_id, r.text, r.n_chars) for r in found) == [
         (1, text, len(text)), (1, text, len(text)), (2, "", 0), (3, "", 0),
     ]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article class="ad-free"><h1>a title</h1><p>Some text here.</p><p>More text.</p></article>',
+        '<div class="x1"><p>a title</p><p>Some text here.</p><p>More text.</p></div>',
+        "<article><h1>a title</h1><p>Some text here.</p><button>Send now</button><p>More text.</p></article>",
+        '<article><h1>a title</h1><p>Some text here.</p><p>More text.</p></article><div id="disqus_thread"><p>Nice one!</p></div>',
+    ],
+)
+def test_odd_pages_keep_their_text(page):
+    html = f"<html><body><nav><a href='/'>Home</a></nav>{page}<footer><p>Legal matter</p></footer></body></html>"
+    assert extract_text(html, default_labeller()) == "a title\n\nSome text here.\n\nMore text."
+
+
+def test_time_grows_with_the_length_of_nested_pages():
+    times = []
+    for count in (10_000, 90_000):  # up to 1.5 MB of tags without an end
+        page = "".join(f"<div id=n{i % 997}>a b" for i in range(count))
+        start = time.perf_counter()
+        assert len(page_blocks(page)) == count and isinstance(extract_text(page, default_labeller()), str)
+        times.append(time.perf_counter() - start)
+    assert times[1] < 30 * times[0]
+
+
+def test_labels_are_the_best_of_all():
+    pages = [page_blocks(page)[:9] for page in labelled_pages(40, seed=5)]
+    model = default_labeller()
+    for blocks in pages:
+        scores = [sum(model.weights.get(f, 0.0) for f in features(b)) for b in blocks]
+
+        def value(labels):
+            steps = sum(model.moves[a, b] for a, b in itertools.pairwise(labels))
+            return steps + sum(s for s, label in zip(scores, labels) if label)
+
+        best = max(map(value, itertools.product((0, 1), repeat=len(blocks))))
+        assert value([int(x) for x in model.label(blocks)]) == pytest.approx(best)
+    assert BlockLabeller({}, model.moves).label([]) == []
