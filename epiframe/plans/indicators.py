@@ -155,6 +155,84 @@ def alert_periods(cube: DataFrame, eligible: DataFrame, threshold: float = 50) -
     )
 
 
+def since_alert(facts: DataFrame, eligible: DataFrame, threshold: float = 50) -> DataFrame:
+    """Reports, cases and deaths by demographic group and weeks since the last alert period.
+
+    A report on a day of one of its district's :func:`alert_periods` counts as week 0, one after
+    it by the weeks begun since its end, and one before any period as week -1. Rows of the group
+    ``ALL`` take all groups together. Reports are first summed per district, group and day; then
+    each district's periods are carried forward over its days, in one window.
+    """
+    sums = [F.count(F.lit(1)).alias("reports"), *_sums("cases", "deaths")]
+    daily = materialize(facts.groupBy("district_id", "group_id", F.col("report_date").alias("date")).agg(*sums))
+    periods = alert_periods(daily, eligible, threshold)
+    starts = periods.select("district_id", F.col("start_date").alias("date"), "end_date")
+    days = daily.select("district_id", "date").distinct().join(eligible, "district_id", "left_semi")
+    # A period that starts on a day comes before that day's reports.
+    so_far = Window.partitionBy("district_id").orderBy("date", F.col("end_date").isNull())
+    last_end = F.last("end_date", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    events = starts.unionByName(days, allowMissingColumns=True).withColumn("last_end", last_end).where("end_date is null")
+    after = F.when(F.col("last_end").isNull(), -1).otherwise(F.greatest(F.ceil(F.date_diff("date", "last_end") / 7), F.lit(0)))
+    placed = events.select("district_id", "date", after.cast("int").alias("weeks_since_alert"))
+    return (
+        daily.join(placed, ["district_id", "date"])
+        .withColumn("group_id", F.explode(F.array("group_id", F.lit(ALL))))
+        .groupBy("group_id", "weeks_since_alert")
+        .agg(*_sums("reports", "cases", "deaths"))
+        .withColumn("deaths_per_case", _rate("deaths", "cases", per=1))
+    )
+
+
+def steepest_rises(cube: DataFrame, eligible: DataFrame, top: int = 10) -> DataFrame:
+    """For each day, the ``top`` districts whose seven-day incidence rose most within a week.
+
+    Only rises above zero count, from the fourteenth calendar day on. Of equal rises, the lower
+    district comes first. Each task keeps its own leading districts of a day before any move.
+    """
+    daily = cube.groupBy("district_id", "date").agg(*_sums("cases"))
+    people = eligible.withColumnRenamed("total_population", "population").where("population > 0")
+    calendar = date_bounds(cube, "date")
+    series = gap_fill(
+        key_date_grid(people.select("district_id", "district_name", "population"), calendar), daily, ["district_id"], ["cases"]
+    )
+    by_day = Window.partitionBy("district_id").orderBy("date")
+    rise = (F.col("cases_7d") - F.col("cases_prior_7d")).alias("more")
+    risen = series.select(
+        "*",
+        F.sum("cases").over(by_day.rowsBetween(-6, 0)).alias("cases_7d"),
+        F.sum("cases").over(by_day.rowsBetween(-13, -7)).alias("cases_prior_7d"),
+        F.row_number().over(by_day).alias("day"),
+    ).select("*", rise).where("day > 13 and more > 0").withColumn("rise", _rate("more", "population"))
+    steepest = Window.partitionBy("date").orderBy(F.desc("rise"), "district_id")
+    ranked = risen.withColumn("rank", F.row_number().over(steepest)).where(F.col("rank") <= top)
+    return ranked.select("date", "rank", "district_id", "district_name", "cases_7d", "cases_prior_7d", "rise")
+
+
+def outbreaks(facts: DataFrame, groups: DataFrame, youngest: int = 80, gap_days: int = 14) -> DataFrame:
+    """Outbreaks among people of ``youngest`` years and older, per district.
+
+    Reports with cases belong to one outbreak while each comes at most ``gap_days`` after the
+    one before. An outbreak is over once the last report date of all reports lies further back
+    than that from its end, whichever district reports. The order in which reports arrive does not
+    matter: a late one can prolong an outbreak or join two. Reports are first summed per day.
+    """
+    old = groups.where(F.col("age_min") >= youngest).select("group_id")
+    counted = facts.where("cases > 0").join(old, "group_id", "left_semi")
+    sums = [F.count(F.lit(1)).alias("reports"), *_sums("cases", "deaths")]
+    daily = counted.groupBy("district_id", F.col("report_date").alias("date")).agg(*sums)
+    by_day = Window.partitionBy("district_id").orderBy("date")
+    starts = F.coalesce(F.date_diff("date", F.lag("date").over(by_day)) > gap_days, F.lit(True))
+    today = bounds_scalar(date_bounds(facts)).getField("last_date")
+    return (
+        daily.withColumn("starts", starts.cast("int"))
+        .withColumn("number", F.sum("starts").over(by_day))
+        .groupBy("district_id", "number")
+        .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"), *_sums("reports", "cases", "deaths"))
+        .drop("number")
+        .withColumn("is_over", F.date_diff(today, F.col("end_date")) > gap_days)
+    )
+
+
 def _delay() -> Column:
     """Days from onset to report; null if the onset is unknown or after the report."""
     return F.when(F.col("onset_date") <= F.col("report_date"), F.date_diff("report_date", "onset_date"))

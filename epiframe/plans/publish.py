@@ -175,8 +175,7 @@ def ingest_reports(store: TableStore, feed: DataFrame, strict: bool = False) ->
         rejects_version = store.write_version("feed_rejects", staged.rejects)
     finally:
         store.drop_stages()
-    store.switch("report_facts", facts_version)
-    store.switch("feed_rejects", rejects_version)
+    store.switch_all({"report_facts": facts_version, "feed_rejects": rejects_version})
     for view, column in MEASURE_VIEWS.items():
         store.create_view(view, f"SELECT report_id, {column} AS n FROM {{report_facts}} WHERE {column} > 0")
     return store.table("report_facts")
@@ -309,6 +308,5 @@ def delete_rows(store: TableStore, table: str, condition) -> dict[str, int]:
     # only when all are written point the catalog at them.
     before = {name: store.table(name).count() for name in left}
     written = {name: store.write_version(name, rows.select(*store.table(name).columns)) for name, rows in left.items()}
-    for name, path in written.items():
-        store.switch(name, path)
+    store.switch_all(written)
     return {name: before[name] - store.table(name).count() for name in left}

@@ -35,6 +35,7 @@ from epiframe.plans.ingest import FeedLoad
 from epiframe.sources import jdbc
 from epiframe.sources.csv import write_csv
 from epiframe.sources.inputs import RawInputs
+from epiframe.sources.months import read_months, write_by_month
 from epiframe.sources.store import TableSpec, TableStore, ensure_shared_folder
 
 MEASURES = reports.MEASURES
@@ -169,13 +170,14 @@ def natural_join_cases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_date_range(spark: SparkSession, folder: str, date_from="2020-04-01", date_to="2020-04-07") -> DataFrame:
-    """Accepted reports within an inclusive report-date range (either end optional)."""
-    facts = _data(spark, folder).facts
-    if date_from:
-        facts = facts.where(F.col("report_date") >= F.lit(dt.date.fromisoformat(str(date_from))))
-    if date_to:
-        facts = facts.where(F.col("report_date") <= F.lit(dt.date.fromisoformat(str(date_to))))
-    return facts
+    """Accepted reports within an inclusive report-date range (either end optional).
+
+    The reports are stored by month, and only the months of the range are read.
+    """
+    path = os.path.join(ensure_shared_folder(spark), f"months-{uuid.uuid4().hex[:12]}")
+    write_by_month(_data(spark, folder).facts, path)
+    limits = [dt.date.fromisoformat(str(day)) if day else None for day in (date_from, date_to)]
+    return read_months(spark, path, *limits)
 
 
 def casts_and_date_math(spark: SparkSession, folder: str) -> DataFrame:
@@ -474,8 +476,12 @@ def _store(spark: SparkSession, folder: str, with_facts: bool = False, with_hosp
 
     ``with_hospitals="if valid"`` leaves the hospital table empty when its file is refused.
     """
+    return _filled_store(spark, _data(spark, folder).inputs, with_facts, with_hospitals)
 
-    inputs = _data(spark, folder).inputs
+
+def _filled_store(
+    spark: SparkSession, inputs: RawInputs, with_facts: bool = False, with_hospitals: bool | str = False
+) -> TableStore:
     store = publish.open_store(TableStore.in_shared_folder(spark))
     publish.build_dimensions(store, inputs)
     if with_hospitals:
@@ -512,6 +518,17 @@ def ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
     return _store(spark, folder, with_facts=True).table("report_facts")
 
 
+def build_dimensions_from_text(spark: SparkSession, text_folder: str) -> DataFrame:
+    """Write the six dimension tables from delimited text files; rows per written table."""
+    store = publish.open_store(TableStore.in_shared_folder(spark))
+    return publish.build_dimensions(store, RawInputs.from_text(spark, text_folder))
+
+
+def ingest_text_reports(spark: SparkSession, text_folder: str) -> DataFrame:
+    """Publish the facts of a feed that arrives as a text file with a header, beside its reference files."""
+    return _filled_store(spark, RawInputs.from_text(spark, text_folder), with_facts=True).table("report_facts")
+
+
 def load_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the feed only if no line is rejected; otherwise fail, writing nothing.
 
@@ -569,6 +586,29 @@ def sql_query(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+#: Seven-day incidence at every postal code on the day ``:day``, over the stored tables.
+POSTAL_INCIDENCE = """
+    SELECT b.postal_code, d.district_id, d.district_name, s.state_name,
+           CAST(COALESCE(c.cases_7d, 0) AS BIGINT) AS cases_7d, p.population,
+           try_divide(CAST(COALESCE(c.cases_7d, 0) AS DOUBLE) * 100000, CAST(p.population AS DOUBLE)) AS incidence
+    FROM district_postal b
+    JOIN districts d ON d.district_id = b.district_id
+    JOIN states s ON s.state_code = d.state_code
+    JOIN (SELECT district_id, SUM(population) AS population FROM population GROUP BY district_id) p
+      ON p.district_id = d.district_id
+    LEFT JOIN (
+      SELECT district_id, SUM(cases) AS cases_7d FROM report_facts
+      WHERE report_date BETWEEN date_sub(:day, 6) AND :day GROUP BY district_id
+    ) c ON c.district_id = d.district_id
+"""
+
+
+def incidence_by_postal_code(spark: SparkSession, folder: str, day: str = "2020-12-15") -> DataFrame:
+    """Seven-day incidence at every postal code on a chosen day, by SQL text with a typed parameter."""
+    store = _store(spark, folder, with_facts=True)
+    return store.sql(POSTAL_INCIDENCE, {"day": dt.date.fromisoformat(str(day))})
+
+
 def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the capital's district with everything depending on it; remaining facts."""
 
@@ -697,6 +737,18 @@ def incidence_alert_periods(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.alert_periods(data.cube, data.eligible, threshold=50)
 
 
+def fatality_since_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Deaths per case by the weeks since a district's last incidence alert, per demographic group."""
+    data = _data(spark, folder)
+    return indicators.since_alert(data.facts, data.eligible)
+
+
+def steepest_rises(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily watch list: the ten districts whose incidence rose most within a week."""
+    data = _data(spark, folder)
+    return indicators.steepest_rises(data.cube, data.eligible)
+
+
 def reporting_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Days from onset of illness to the report, per district and month."""
     return indicators.reporting_delays(_data(spark, folder).facts_with_onset)

@@ -49,6 +49,12 @@ def ensure_shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, whichever kind of storage holds it."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a copy whose lineage starts at the stored result.
 
@@ -229,15 +235,25 @@ class TableStore:
         return path
 
     def switch(self, name: str, path: str) -> None:
-        """Point ``name`` at a written version in one catalog update."""
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
-        self.spark.catalog.refreshTable(self.qualified(name))
-        self._current[name] = path
+        """Point ``name`` at a written version."""
+        self.switch_all({name: path})
+
+    def switch_all(self, versions: dict[str, str]) -> None:
+        """Point several tables at written versions, which belong together.
+
+        The folder gets one record for all of them. A session that opens it before that, or
+        after a stop in between, sees the old version of every table.
+        """
+        for name, path in versions.items():
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(self.qualified(name))
+            self._current[name] = path
         self._record()
-        versions = self._versions.setdefault(name, [])
-        versions.append(path)
-        while len(versions) > KEPT_VERSIONS:
-            self._remove(versions.pop(0))
+        for name, path in versions.items():
+            kept = self._versions.setdefault(name, [])
+            kept.append(path)
+            while len(kept) > KEPT_VERSIONS:
+                self._remove(kept.pop(0))
 
     def _remove(self, path: str) -> None:
         """Delete a folder that this object has written itself."""
@@ -270,10 +286,14 @@ class TableStore:
         names = {n: self.qualified(n) for n in self.specs}
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query.format(**names)}")
 
-    def sql(self, query: str) -> DataFrame:
-        """Run SQL over the stored tables and views, with this store's database current."""
+    def sql(self, query: str, args: dict | None = None) -> DataFrame:
+        """Run SQL over the stored tables and views, with this store's database current.
+
+        ``args`` holds the values of named parameters (``:day``) with their types. Values
+        never become part of the SQL text.
+        """
         self.spark.catalog.setCurrentDatabase(self.database)
         try:
-            return self.spark.sql(query)
+            return self.spark.sql(query, args=args)
         finally:
             self.spark.catalog.setCurrentDatabase("default")

@@ -2,8 +2,9 @@
 
 Feed files arrive in a folder as delimited text and are read as a stream with a fixed text
 schema. Lines are checked exactly as in the batch ingest. Each micro-batch adds its accepted
-reports to the facts and its other lines, with their reasons, to the quarantine; it reads
-only the ids of earlier reports, to tell which ones are taken.
+reports to the facts and its other lines, with their reasons, to the quarantine. To tell which
+ids are taken, it asks a Bloom filter of each earlier batch and reads the reports of those batches
+only that may hold one of its own.
 
 A batch counts once its commit row is written, after both tables. A stop before that leaves
 an attempt that no reader sees, and a batch that runs again after a restart counts once, so
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,7 +39,11 @@ _SCHEMAS = {
         f"cases int, deaths int, recoveries int, line_no bigint, {_BATCH}"
     ),
     "rejects": f"line_no bigint, object_id bigint, reason string, {_BATCH}",
+    "filters": f"bits bigint, word bigint, set_bits bigint, {_BATCH}",
 }
+#: Bits of a batch's filter for each of its ids, and how many of them an id sets: one foreign id
+#: in about 400 seems to be there.
+BITS_PER_ID, PROBES = 16, 4
 
 
 def start_ingest_stream(
@@ -86,7 +91,9 @@ def _ingest_batch(lines: DataFrame, number: int, root: str) -> None:
     if number:
         # The batch's ids go to the earlier reports, which are scanned but not shuffled.
         ids = broadcast_if_small(winners.select("object_id"))
-        earlier = _committed(spark, root, "facts").where(F.col("batch") < number)
+        filters = _committed(spark, root, "filters").where(F.col("batch") < number)
+        batches = batches_that_may_hold(winners.select("object_id"), filters)
+        earlier = _committed(spark, root, "facts").where(F.col("batch").isin(batches))
         taken = earlier.select(F.col("report_id").alias("object_id"), F.col("line_no").alias("_taken_by")).join(
             ids, "object_id", "left_semi"
         )
@@ -98,13 +105,61 @@ def _ingest_batch(lines: DataFrame, number: int, root: str) -> None:
         (F.col("valid_lines") + F.col("_taken_by").isNotNull().cast("int")).alias("valid_lines"),
     )
     attempt = f"run-{uuid.uuid4().hex}"
-    for table, rows in (("facts", report_facts(new, "line_no")), ("rejects", reject_reasons(lines, holders))):
+    written = {
+        "facts": report_facts(new, "line_no"),
+        "rejects": reject_reasons(lines, holders),
+        "filters": id_filter(new.select("object_id")),
+    }
+    for table, rows in written.items():
         rows.write.parquet(f"{root}/{table}/batch={number}/attempt={attempt}")
     spark.createDataFrame([(number, attempt)], _BATCH).coalesce(1).write.mode("append").parquet(f"{root}/commits")
     winners.unpersist()
     lines.unpersist()
 
 
+def id_filter(ids: DataFrame) -> DataFrame:
+    """A Bloom filter of ``object_id``: the words of a bitmap that have bits set.
+
+    Its size, a power of two, follows the number of ids. Columns: bits (the size), word (from
+    0) and set_bits.
+    """
+    size = 1 << max(10, (BITS_PER_ID * ids.count() - 1).bit_length())
+    return (
+        ids.select(F.explode(F.array(*[_position(i, F.lit(size)) for i in range(PROBES)])).alias("position"))
+        .groupBy(F.lit(size).cast("bigint").alias("bits"), F.shiftright("position", 6).alias("word"))
+        .agg(F.bit_or(_bit("position")).alias("set_bits"))
+    )
+
+
+def batches_that_may_hold(ids: DataFrame, filters: DataFrame) -> list[int]:
+    """Numbers of the batches whose filter has all bits set of one of ``ids`` or more.
+
+    ``filters`` holds the rows of :func:`id_filter` with their ``batch``. Sizes are powers of
+    two, so ids are looked up for a few sizes, however many batches there are.
+    """
+    sizes = [r.bits for r in filters.select("bits").distinct().collect()]
+    if not sizes:
+        return []
+    probes = [F.struct(F.lit(s).alias("bits"), F.lit(i).alias("probe"), _position(i, F.lit(s)).alias("position")) for s in sizes for i in range(PROBES)]
+    asked = ids.select("object_id", F.explode(F.array(*probes)).alias("p")).select("object_id", "p.*")
+    hits = (
+        asked.withColumn("word", F.shiftright("position", 6))
+        .join(filters, ["bits", "word"])
+        .where(F.col("set_bits").bitwiseAND(_bit("position")) != 0)
+        .groupBy("batch", "object_id")
+        .agg(F.count("*").alias("found"))
+    )
+    return [r.batch for r in hits.where(F.col("found") == PROBES).select("batch").distinct().collect()]
+
+
+def _position(probe: int, size: Column) -> Column:
+    return F.pmod(F.xxhash64("object_id", F.lit(probe)), size)
+
+
+def _bit(position: str) -> Column:
+    return F.expr(f"shiftleft(1L, cast({position} & 63 as int))")
+
+
 def _committed(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Rows of the finished batches; of a batch that finished twice, one attempt."""
     commits = spark.read.schema(_BATCH).parquet(f"{root}/commits")

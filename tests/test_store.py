@@ -210,3 +210,17 @@ def test_inserted_rows_must_keep_the_keys(spark, store):
     assert publish.insert_rows(store, "notes", rows.where("note = 'stored'"), "line_no") == 0
     assert publish.insert_rows(store, "notes", rows, "line_no") == 4
     assert sorted(r.note for r in store.table("notes").collect()) == ["first", "stored"]
+
+
+def test_tables_of_one_job_switch_together(spark, store, monkeypatch):
+    publish.ingest_reports(store, raw_inputs(spark).case_feed)
+    before = {name: store.table(name).count() for name in ("districts", "report_facts", "population")}
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(store, "_record", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        publish.delete_rows(store, "districts", F.col("district_id") == 11000)
+    later = TableStore.open(spark, store.root)
+    assert {name: later.table(name).count() for name in before} == before
