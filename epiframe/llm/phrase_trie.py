@@ -12,16 +12,19 @@ import numpy as np
 
 from epiframe.llm.superminhash import mix
 
-#: Sequences above which a hash table bursts into two.
-BURST = 200_000
+#: Sequences above which a hash table bursts into two; so many fit a processor's cache.
+BURST = 30_000
 
 Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def distinct(first: np.ndarray, last: np.ndarray) -> Counts:
     """The different sequences in order of their word ids, and how often each occurs."""
-    order = np.lexsort((last, first)) if last.any() else np.argsort(first, kind="stable")
-    first, last = first[order], last[order]
+    if last.any():
+        order = np.lexsort((last, first))
+        first, last = first[order], last[order]
+    else:
+        first = np.sort(first)
     starts = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (last[1:] != last[:-1]))[: len(first)])
     return first[starts], last[starts], np.diff(np.append(starts, len(first)))
 
@@ -36,26 +39,29 @@ class HashTable:
     def add(self, first: np.ndarray, last: np.ndarray, counts: np.ndarray) -> None:
         """Add to the counts of different sequences."""
         if 2 * (self.used + len(first)) > len(self.counts):
-            held = self.entries()
-            self.__init__(1 << (2 * (self.used + len(first))).bit_length())
-            self.add(*held)
+            held = np.flatnonzero(self.counts)
+            old = self.first[held], self.last[held], self.counts[held]
+            self.__init__(1 << (3 * (self.used + len(first))).bit_length())
+            self.add(*old)
         mask = np.uint64(len(self.counts) - 1)
         keys = mix(first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + last.view(np.uint64))
         slots = (keys & mask).astype(np.int64)
         while len(first):
             # Of the sequences that want the same free slot, the last one gets it.
-            free = self.counts[slots] == 0
-            self.first[slots[free]], self.last[slots[free]] = first[free], last[free]
+            free = np.flatnonzero(self.counts[slots] == 0)
+            wanted = slots[free]
+            self.first[wanted], self.last[wanted] = first[free], last[free]
             found = (self.first[slots] == first) & (self.last[slots] == last)
-            self.used += int(np.count_nonzero(found & free))
-            self.counts[slots[found]] += counts[found]
-            first, last, counts = first[~found], last[~found], counts[~found]
-            slots = slots[~found] + 1 & int(mask)
+            self.used += int(np.count_nonzero(found[free]))
+            there, left = np.flatnonzero(found), np.flatnonzero(~found)
+            self.counts[slots[there]] += counts[there]
+            first, last, counts, slots = first[left], last[left], counts[left], slots[left] + 1 & int(mask)
 
     def entries(self) -> Counts:
         """All sequences in order of their word ids, and their counts."""
         held = np.flatnonzero(self.counts)
-        held = held[np.lexsort((self.last[held], self.first[held]))]
+        order = (self.last[held], self.first[held]) if self.last.any() else (self.first[held],)
+        held = held[np.lexsort(order)]
         return self.first[held], self.last[held], self.counts[held]
 
 
