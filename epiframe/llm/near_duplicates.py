@@ -21,6 +21,8 @@ from epiframe.sources.store import materialize
 MOST_SLOTS, MOST_ROWS, MISSED = 144, 6, 1.5e-5
 #: Shingles that one side of a comparison task holds at most, on average.
 BLOCK_SHINGLES = 400_000
+#: Signatures that one side of a comparison task holds at most, on average.
+BLOCK_SIGNATURES = 1_000
 
 
 def near_duplicates(
@@ -41,7 +43,9 @@ def near_duplicates(
     1. Each text gives the digest of its whole shingle set and the band keys of its
        signature (see :func:`banding`). Equal sets collapse to one class before anything is compared, so
        thousands of exact copies cost one row per task.
-    2. Classes that share a band key fall into one candidate cluster.
+    2. Classes that share a band key fall into one candidate cluster. In a cluster above the
+       bound of the next step, only those stay together whose signatures agree nearly enough,
+       so texts that have no more than boilerplate in common part before they are compared.
     3. Clusters meet in tasks of bounded size, which compare full shingle sets and return
        a spanning forest of the confirmed links, never the pairs. A cluster above the
        bound is cut into blocks, and every pair of blocks meets once.
@@ -51,10 +55,10 @@ def near_duplicates(
     classes = materialize(
         sketch.where(F.col("set_key").isNotNull())
         .groupBy("set_key")
-        .agg(F.min(member).alias("member"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
+        .agg(F.min(member).alias("member"), *[F.first(c).alias(c) for c in ("n_shingles", "bands", "tags")])
         .withColumn("node", F.monotonically_increasing_id())
     )
-    clusters = _candidate_clusters(classes)
+    clusters = part_clusters(clusters_by_band(classes), classes, least_agreement(min_percent), block_shingles)
     links = _confirmed_links(docs, classes, clusters, min_percent, words_per_shingle, block_shingles)
     groups = materialize(classes.select("set_key", "node", "member").join(connected_components(links), "node"))
     leaders = broadcast_if_small(materialize(groups.groupBy("component").agg(F.min("member").alias("leader"))))
@@ -86,8 +90,15 @@ def banding(min_percent: int) -> tuple[int, int]:
     return bands, rows
 
 
+def least_agreement(min_percent: int) -> int:
+    """Slots in which the signatures of a similar pair agree but for one pair in a million."""
+    bands, rows = banding(min_percent)
+    share = min(max(min_percent, 1) / 100, 0.99)
+    return math.floor(bands * rows * share - 5 * math.sqrt(bands * rows * share * (1 - share)))
+
+
 def _sketches(docs: DataFrame, words_per_shingle: int, bands: int, rows_per_band: int) -> DataFrame:
-    """Set size, set digest and band keys of every row; null digest for an empty set."""
+    """Set size, set digest, band keys and a byte of each signature slot; nulls for an empty set."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -96,14 +107,15 @@ def _sketches(docs: DataFrame, words_per_shingle: int, bands: int, rows_per_band
                 elements = shingle_set(text, words_per_shingle)
                 if len(elements):
                     digest = hashlib.blake2b(elements.tobytes(), digest_size=16).digest()
-                    rows.append((len(elements), digest, band_keys(signature(elements, bands * rows_per_band), rows_per_band)))
+                    signed = signature(elements, bands * rows_per_band)
+                    rows.append((len(elements), digest, band_keys(signed, rows_per_band), signed.astype(np.uint8).tobytes()))
                 else:
-                    rows.append((0, None, None))
-            out = pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands"])
+                    rows.append((0, None, None, None))
+            out = pd.DataFrame(rows, columns=["n_shingles", "set_key", "bands", "tags"])
             yield pd.concat([batch[["doc_id", "text_key"]], out.set_index(batch.index)], axis=1)
 
     return _keyed(docs).mapInPandas(
-        sketch, "doc_id bigint, text_key bigint, n_shingles bigint, set_key binary, bands array<bigint>"
+        sketch, "doc_id bigint, text_key bigint, n_shingles bigint, set_key binary, bands array<bigint>, tags binary"
     )
 
 
@@ -111,8 +123,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
 
 
-def _candidate_clusters(classes: DataFrame) -> DataFrame:
-    """``node``, ``cluster`` and size of every class that shares a band key with another."""
+def clusters_by_band(classes: DataFrame) -> DataFrame:
+    """``node``, ``cluster`` and ``n_shingles`` of every class that shares a band key with another."""
     keys = classes.select("node", F.explode("bands").alias("key"))
     buckets = keys.groupBy("key").agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
     links = (
@@ -124,6 +136,79 @@ def _candidate_clusters(classes: DataFrame) -> DataFrame:
     return materialize(members.join(classes.select("node", "n_shingles"), "node"))
 
 
+def part_clusters(clusters: DataFrame, classes: DataFrame, least: int, block_shingles: int) -> DataFrame:
+    """Clusters whose texts fit one task as they are, larger ones parted by their signatures.
+
+    Two classes stay together if they share a band key and agree in ``least`` slots, or others
+    join them in this way. Signatures are compared by band key; texts are not sent for this.
+    """
+    sizes = clusters.groupBy("cluster").agg((F.sum("n_shingles") > block_shingles).alias("crowded"))
+    sized = materialize(clusters.join(sizes, "cluster"))
+    crowded = sized.where("crowded").select("node", "n_shingles")
+    if crowded.isEmpty():
+        return clusters
+    keys = materialize(crowded.join(classes, "node").select("node", F.explode("bands").alias("key")))
+    meetings = materialize(_meetings(keys.withColumn("size", F.lit(1)), "key", BLOCK_SIGNATURES))
+    # Small buckets share a task, as most hold two or three signatures.
+    tasks = -(-meetings.count() // (2 * BLOCK_SIGNATURES))
+
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("key", kind="stable")
+        nodes, keys = group["node"].to_numpy(), group["key"].to_numpy()
+        tags = np.frombuffer(b"".join(group["tags"]), dtype=np.uint8).reshape(len(group), -1)
+        ends = np.append(np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys))
+        lowest = [alike(nodes[i:j], tags[i:j], least) for i, j in zip([0, *ends[:-1]], ends)]
+        links = pd.DataFrame({"a": nodes, "b": np.concatenate(lowest)})
+        return links[links["a"] != links["b"]].drop_duplicates()
+
+    links = (
+        meetings.join(classes.select("node", "tags"), "node")
+        .groupBy(F.pmod("key", F.lit(tasks)).alias("task"), "left", "right")
+        .applyInPandas(link, "a bigint, b bigint")
+    )
+    parted = connected_components(links).withColumnRenamed("component", "cluster").join(crowded, "node")
+    return materialize(sized.where("not crowded").drop("crowded").unionByName(parted))
+
+
+def alike(nodes: np.ndarray, tags: np.ndarray, least: int) -> np.ndarray:
+    """Smallest node reachable from each over pairs whose tags agree in ``least`` places.
+
+    A node once reached is not compared with later ones again, so near copies of one text
+    cost about one comparison each.
+    """
+    lowest = nodes.copy()
+    left = np.argsort(nodes, kind="stable")
+    while len(left) > 1:
+        first, left = left[0], left[1:]
+        reached = [first]
+        while reached and len(left):
+            near = np.count_nonzero(tags[left] == tags[reached.pop()], axis=1) >= least
+            lowest[left[near]] = nodes[first]
+            reached.extend(left[near])
+            left = left[~near]
+    return lowest
+
+
+def _meetings(members: DataFrame, group: str, bound: int) -> DataFrame:
+    """``node``, group, ``left`` and ``right``: which blocks of its group each member meets in.
+
+    A group whose ``size`` adds up to more than ``bound`` is cut into blocks, of which every two
+    meet once; a smaller one meets whole. Groups of one member are left out.
+    """
+    totals = members.groupBy(group).agg(
+        F.ceil(F.sum("size") / bound).cast("int").alias("blocks"), F.count("*").alias("members")
+    )
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    # One block meets itself; of several, each meets every other one.
+    others = F.expr("filter(sequence(0, greatest(blocks - 1, 0)), i -> i != own or blocks = 1)")
+    return (
+        members.join(totals.where("members > 1"), group)
+        .withColumn("own", own)
+        .select("node", group, "own", F.explode(others).alias("other"))
+        .select("node", group, F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
+    )
+
+
 def _confirmed_links(
     docs: DataFrame,
     classes: DataFrame,
@@ -136,16 +221,7 @@ def _confirmed_links(
 
     Only texts that stand for a class in a cluster are shuffled, and one of rows repeated whole.
     """
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    # One block meets itself; of several, each meets every other one.
-    others = F.expr("filter(sequence(0, greatest(blocks - 1, 0)), i -> i != own or blocks = 1)")
-    meetings = (
-        clusters.join(blocks, "cluster")
-        .withColumn("own", own)
-        .select("node", "cluster", "own", F.explode(others).alias("other"))
-        .select("node", "cluster", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
-    )
+    meetings = _meetings(clusters.withColumnRenamed("n_shingles", "size"), "cluster", block_shingles)
     wanted = clusters.select("node").join(classes, "node").select("node", "member.doc_id", "member.text_key")
     wanted = broadcast_if_small(materialize(wanted)).alias("wanted")
     keyed = _keyed(docs).alias("keyed")
