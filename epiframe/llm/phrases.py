@@ -141,8 +141,9 @@ def count_phrases(
             yield from runs(spilled, trie, names, 0)
 
     found = docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, count bigint")
-    beginning = F.xxhash64("lang", F.substring_index("phrase", " ", 2)).alias("beginning")
-    merged = found.select("*", beginning).repartition("beginning").groupBy("beginning", "lang", "phrase")
+    # The hash names the partition and is not sent along: random bits would be a third of the shuffle.
+    beginning = F.xxhash64("lang", F.substring_index("phrase", " ", 2))
+    merged = found.repartition(beginning).withColumn("beginning", beginning).groupBy("beginning", "lang", "phrase")
     return merged.agg(F.sum("count").alias("count")).drop("beginning")
 
 
