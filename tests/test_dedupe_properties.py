@@ -7,9 +7,12 @@ valid or carry a bad date or an unknown district, and arrive in shuffled line or
 
 from __future__ import annotations
 
+import re
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from epiframe.operators.validation import choose_winners
 from epiframe.plans.context import CaseData
 from fixture import feed_row, raw_inputs
 
@@ -83,3 +86,11 @@ def test_hot_id_on_a_third_of_lines(spark):
     assert {r["line_no"]: r["reason"] for r in data.feed.rejects.collect()} == reasons
     assert data.facts.count() == len(winners)
     assert sum(1 for r in reasons.values() if r == "duplicate_id") == 29
+
+
+def test_lines_are_dealt_out_before_the_first_of_each_id_is_picked(spark):
+    lines = spark.range(100).selectExpr("id % 7 as object_id", "id as line_no", "'x' as group_id", "cast(null as string) as reason")
+    winners = choose_winners(lines.coalesce(1))
+    plan = winners._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(object_id#\d+L, line_no#\d+L,", plan)
+    assert {(r.object_id, r.line_no) for r in winners.collect()} == {(i, i) for i in range(7)}
