@@ -14,6 +14,7 @@ nothing is lost or repeated. No result is changed or removed.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +42,8 @@ _SCHEMAS = {
     "rejects": f"line_no bigint, object_id bigint, reason string, {_BATCH}",
     "filters": f"bits bigint, word bigint, set_bits bigint, {_BATCH}",
 }
-#: Bits of a batch's filter for each of its ids, and how many of them an id sets: one foreign id
-#: in about 400 seems to be there.
+#: Bits of a batch's filter for each of its ids, and how many of them an id sets at most: about
+#: one foreign id in 180 seems to be there, or fewer.
 BITS_PER_ID, PROBES = 16, 4
 
 
@@ -97,6 +98,7 @@ def _ingest_batch(lines: DataFrame, number: int, root: str) -> None:
         taken = earlier.select(F.col("report_id").alias("object_id"), F.col("line_no").alias("_taken_by")).join(
             ids, "object_id", "left_semi"
         )
+    taken = taken.persist()  # few rows, which all writes below need
     judged = winners.join(taken, "object_id", "left")
     new = judged.where("_taken_by is null")
     holders = judged.select(
@@ -113,21 +115,21 @@ def _ingest_batch(lines: DataFrame, number: int, root: str) -> None:
     for table, rows in written.items():
         rows.write.parquet(f"{root}/{table}/batch={number}/attempt={attempt}")
     spark.createDataFrame([(number, attempt)], _BATCH).coalesce(1).write.mode("append").parquet(f"{root}/commits")
-    winners.unpersist()
-    lines.unpersist()
+    for cached in (taken, winners, lines):
+        cached.unpersist()
 
 
 def id_filter(ids: DataFrame) -> DataFrame:
     """A Bloom filter of ``object_id``: the words of a bitmap that have bits set.
 
-    Its size, a power of two, follows the number of ids. Columns: bits (the size), word (from
-    0) and set_bits.
+    All bits of an id lie in one word, so each id is one row to shuffle. The filter's size, a
+    power of two, follows the number of ids. Columns: bits (the size), word (from 0) and set_bits.
     """
     size = 1 << max(10, (BITS_PER_ID * ids.count() - 1).bit_length())
     return (
-        ids.select(F.explode(F.array(*[_position(i, F.lit(size)) for i in range(PROBES)])).alias("position"))
-        .groupBy(F.lit(size).cast("bigint").alias("bits"), F.shiftright("position", 6).alias("word"))
-        .agg(F.bit_or(_bit("position")).alias("set_bits"))
+        ids.select(F.lit(size).cast("bigint").alias("bits"), _word(F.lit(size)).alias("word"), _id_bits().alias("id_bits"))
+        .groupBy("bits", "word")
+        .agg(F.bit_or("id_bits").alias("set_bits"))
     )
 
 
@@ -140,24 +142,22 @@ def batches_that_may_hold(ids: DataFrame, filters: DataFrame) -> list[int]:
     sizes = [r.bits for r in filters.select("bits").distinct().collect()]
     if not sizes:
         return []
-    probes = [F.struct(F.lit(s).alias("bits"), F.lit(i).alias("probe"), _position(i, F.lit(s)).alias("position")) for s in sizes for i in range(PROBES)]
-    asked = ids.select("object_id", F.explode(F.array(*probes)).alias("p")).select("object_id", "p.*")
-    hits = (
-        asked.withColumn("word", F.shiftright("position", 6))
-        .join(filters, ["bits", "word"])
-        .where(F.col("set_bits").bitwiseAND(_bit("position")) != 0)
-        .groupBy("batch", "object_id")
-        .agg(F.count("*").alias("found"))
-    )
-    return [r.batch for r in hits.where(F.col("found") == PROBES).select("batch").distinct().collect()]
+    places = [F.struct(F.lit(s).cast("bigint").alias("bits"), _word(F.lit(s)).alias("word")) for s in sizes]
+    asked = ids.select(_id_bits().alias("id_bits"), F.explode(F.array(*places)).alias("p")).select("id_bits", "p.*")
+    held = F.col("set_bits").bitwiseAND(F.col("id_bits")) == F.col("id_bits")
+    return [r.batch for r in asked.join(filters, ["bits", "word"]).where(held).select("batch").distinct().collect()]
 
 
-def _position(probe: int, size: Column) -> Column:
-    return F.pmod(F.xxhash64("object_id", F.lit(probe)), size)
+def _word(size: Column) -> Column:
+    """Number of the 64-bit word that holds an id in a filter of ``size`` bits."""
+    return F.pmod(F.xxhash64("object_id"), F.shiftright(size.cast("bigint"), 6))
 
 
-def _bit(position: str) -> Column:
-    return F.expr(f"shiftleft(1L, cast({position} & 63 as int))")
+def _id_bits() -> Column:
+    """The bits that an id sets in its word."""
+    picks = F.xxhash64("object_id", F.lit(PROBES))
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(picks, 6 * i).bitwiseAND(F.lit(63)).cast("int")) for i in range(PROBES)]
+    return reduce(Column.bitwiseOR, bits)
 
 
 def _committed(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -80,3 +80,9 @@ def test_only_batches_that_hold_an_id_are_named(spark):
     assert all(0 in batches_that_may_hold(ids([i]), stored) for i in (0, 4999))
     wrong = batches_that_may_hold(ids(range(200_000, 200_010)), stored)
     assert len(wrong) < 3 and batches_that_may_hold(ids([]), stored) == []
+
+
+def test_an_id_sets_bits_in_one_word_of_a_filter(spark):
+    for number in range(0, 50, 10):
+        words = id_filter(spark.createDataFrame([(number,)], "object_id bigint")).collect()
+        assert len(words) == 1 and words[0].word < words[0].bits // 64
