@@ -12,7 +12,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from epiframe.operators.validation import choose_winners
+from epiframe.operators.validation import choose_winners, partitions_by_id
 from epiframe.plans.context import CaseData
 from fixture import feed_row, raw_inputs
 
@@ -94,3 +94,19 @@ def test_lines_are_dealt_out_before_the_first_of_each_id_is_picked(spark):
     plan = winners._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(object_id#\d+L, line_no#\d+L,", plan)
     assert {(r.object_id, r.line_no) for r in winners.collect()} == {(i, i) for i in range(7)}
+
+
+def test_lines_of_rare_ids_are_moved_once_in_partitions_of_bounded_size(spark):
+    lines = spark.range(4000).selectExpr("id % 3000 as object_id", "id as line_no", "cast(null as string) as reason")
+    partitions = partitions_by_id(lines.select("object_id"), lines_per_partition=100)
+    winners = choose_winners(lines, partitions)
+    assert partitions == 40
+    assert winners._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert winners.rdd.getNumPartitions() == 40
+    assert {(r.object_id, r.line_no, r.valid_lines) for r in winners.collect()} == {(i, i, 1 + (i < 1000)) for i in range(3000)}
+
+
+def test_an_id_on_very_many_lines_is_not_dealt_out_by_id_alone(spark):
+    ids = spark.range(4000).selectExpr("if(id % 3 = 0, 1, if(id % 7 = 0, null, id)) as object_id")
+    assert partitions_by_id(ids, lines_per_partition=1000) is None
+    assert partitions_by_id(ids, lines_per_partition=2000) == spark.sparkContext.defaultParallelism
