@@ -26,6 +26,7 @@ from epiframe.operators.validation import (
     check_references,
     choose_winners,
     normalize_feed,
+    partitions_by_id,
     reject_reasons,
     report_facts,
 )
@@ -87,7 +88,7 @@ def _ingest_batch(lines: DataFrame, number: int, root: str) -> None:
     """Write the facts and rejects of one batch, then the row that makes them count."""
     spark = lines.sparkSession
     lines = lines.persist()
-    winners = choose_winners(lines.where("reason is null")).persist()
+    winners = choose_winners(lines.where("reason is null"), partitions_by_id(lines.select("object_id"))).persist()
     taken = spark.createDataFrame([], "object_id bigint, _taken_by bigint")
     if number:
         # The batch's ids go to the earlier reports, which are scanned but not shuffled.
