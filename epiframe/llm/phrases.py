@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiframe.llm.phrase_trie import PhraseTrie, distinct
+from epiframe.llm.phrase_trie import Counts, PhraseTrie, distinct
 from epiframe.llm.superminhash import mix
 from epiframe.sources.store import materialize
 
@@ -20,6 +20,8 @@ from epiframe.sources.store import materialize
 LONGEST = 4
 #: Characters that are split into words at once, and sequences that a task holds at most.
 CHUNK_CHARS, HELD_PHRASES = 4_000_000, 2_000_000
+#: Counted sequences that are sorted by partition and sent together.
+SENT_PHRASES = 50_000
 #: Bits, as a power of two, of the filter that tells which shorter phrases are frequent: 16 MB.
 FILTER_BITS = 27
 
@@ -114,8 +116,10 @@ def count_phrases(
     With ``known``, only sequences are counted whose parts of one word less than the shortest
     length all pass that filter. A task counts in a :class:`PhraseTrie` and spills its largest
     subtrees as sorted runs. Runs are merged by the first two words, so the phrases that begin
-    with a very common word spread over many tasks.
+    with a very common word spread over many tasks. What a run has for one of these tasks
+    travels in one row, which takes far less room than a row for each phrase.
     """
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     held = docs.sparkSession.sparkContext.broadcast(known) if known is not None else None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,19 +136,18 @@ def count_phrases(
                 tries.setdefault(lang, PhraseTrie()).add(*distinct(words[0] << 32 | words[1], words[2] << 32 | words[3]))
             if sum(trie.entries for trie in tries.values()) > held_phrases:
                 for spilled, trie in tries.items():
-                    yield from runs(spilled, trie, names, trie.entries // 2)
+                    yield from runs(spilled, trie, names, trie.entries // 2, partitions)
             if len(names.words) > held_phrases:
                 for spilled, trie in tries.items():
-                    yield from runs(spilled, trie, names, 0)
+                    yield from runs(spilled, trie, names, 0, partitions)
                 tries, names = {}, Vocabulary()
         for spilled, trie in tries.items():
-            yield from runs(spilled, trie, names, 0)
+            yield from runs(spilled, trie, names, 0, partitions)
 
-    found = docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, count bigint")
-    # The hash names the partition and is not sent along: random bits would be a third of the shuffle.
-    beginning = F.xxhash64("lang", F.substring_index("phrase", " ", 2))
-    merged = found.repartition(beginning).withColumn("beginning", beginning).groupBy("beginning", "lang", "phrase")
-    return merged.agg(F.sum("count").alias("count")).drop("beginning")
+    found = docs.select("lang", "text").mapInArrow(count, "part int, lang string, phrases string, counts array<bigint>")
+    each = F.arrays_zip(F.split("phrases", "\n").alias("phrase"), F.col("counts").alias("count"))
+    counts = found.repartitionById(partitions, "part").select("part", "lang", F.inline(each))
+    return counts.groupBy("part", "lang", "phrase").agg(F.sum("count").alias("count")).drop("part")
 
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
@@ -168,16 +171,39 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
     yield from ((lang, "\n".join(texts)) for lang, texts in held.items())
 
 
-def runs(lang: str, trie: PhraseTrie, names: Vocabulary, keep: int) -> Iterator[pa.RecordBatch]:
-    """What the trie spills, as rows of ``lang``, ``phrase`` and ``count``."""
+def runs(lang: str, trie: PhraseTrie, names: Vocabulary, keep: int, partitions: int) -> Iterator[pa.RecordBatch]:
+    """What the trie spills: a row for each partition, with its phrases, one a line, and their counts.
+
+    The first two words and the language name the partition. Phrases stay in order within a
+    row, so those that begin alike stand together.
+    """
     words = pa.array(names.words, pa.binary())
-    for run in trie.spill(keep):
-        for start in range(0, len(run[0]), 50_000):
-            first, last, counts = (column[start : start + 50_000] for column in run)
-            ids = [first >> 32, first & 0xFFFFFFFF, last >> 32, last & 0xFFFFFFFF]
-            parts = [words.take(pa.array(part, mask=part == 0)) for part in ids]
-            phrase = pc.binary_join_element_wise(*parts, b" ", null_handling="skip").cast(pa.string())
-            yield pa.record_batch([pa.array([lang] * len(counts), pa.string()), phrase, pa.array(counts)], ["lang", "phrase", "count"])
+    for first, last, counts in _gathered(trie.spill(keep)):
+        beginning = [names.hashed(first >> 32), names.hashed(first & 0xFFFFFFFF)]
+        part = (phrase_keys(word_hashes([lang.encode()]), beginning) % np.uint64(partitions)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        part, first, last, counts = part[order], first[order], last[order], counts[order]
+        ids = [first >> 32, first & 0xFFFFFFFF, last >> 32, last & 0xFFFFFFFF]
+        parts = [words.take(pa.array(column, mask=column == 0)) for column in ids]
+        phrase = pc.binary_join_element_wise(*parts, b" ", null_handling="skip").cast(pa.string())
+        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        offsets = pa.array(np.append(starts, len(part)), pa.int32())
+        lines = pc.binary_join(pa.ListArray.from_arrays(offsets, phrase), "\n")
+        columns = [pa.array(part[starts]), pa.array([lang] * len(starts), pa.string()), lines]
+        yield pa.record_batch([*columns, pa.ListArray.from_arrays(offsets, pa.array(counts))], ["part", "lang", "phrases", "counts"])
+
+
+def _gathered(spilled: Iterable[Counts]) -> Iterator[Counts]:
+    """The same counts in pieces of about ``SENT_PHRASES``."""
+    held: list[Counts] = []
+    for run in spilled:
+        for start in range(0, len(run[0]), SENT_PHRASES):
+            held.append(tuple(column[start : start + SENT_PHRASES] for column in run))
+            if sum(len(piece[0]) for piece in held) >= SENT_PHRASES:
+                yield tuple(map(np.concatenate, zip(*held)))
+                held = []
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
 
 
 class Vocabulary(dict):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from epiframe.llm.phrase_trie import PhraseTrie, distinct
-from epiframe.llm.phrases import collocations
+from epiframe.llm.phrases import Vocabulary, collocations, runs
 
 SCHEMA = "doc_id bigint, text string, lang string, rank string"
 
@@ -32,6 +32,16 @@ def test_trie_counts_whatever_it_spills():
     assert found == expected and trie.entries == 0
 
 
+def test_a_run_sends_one_row_to_each_partition():
+    names, trie = Vocabulary(), PhraseTrie(burst=50)
+    ids = names.ids(" ".join(f"w{i}" for i in range(300)))
+    trie.add(*distinct(ids[:-1] << 32 | ids[1:], np.zeros(299, dtype=np.int64)))
+    rows = [row for batch in runs("en", trie, names, 0, 4) for row in batch.to_pylist()]
+    assert [row["part"] for row in rows] == [0, 1, 2, 3]
+    sent = {phrase: count for row in rows for phrase, count in zip(row["phrases"].split("\n"), row["counts"], strict=True)}
+    assert sent == {f"w{i} w{i + 1}": 1 for i in range(299)}
+
+
 def brute_force(rows, least, top):
     counts, totals = Counter(), Counter()
     for _, text, lang, _ in rows:
