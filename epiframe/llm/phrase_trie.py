@@ -37,12 +37,23 @@ class HashTable:
         self.used = 0
 
     def add(self, first: np.ndarray, last: np.ndarray, counts: np.ndarray) -> None:
-        """Add to the counts of different sequences."""
-        if 2 * (self.used + len(first)) > len(self.counts):
-            held = np.flatnonzero(self.counts)
-            old = self.first[held], self.last[held], self.counts[held]
-            self.__init__(1 << (3 * (self.used + len(first))).bit_length())
-            self.add(*old)
+        """Add to the counts of different sequences.
+
+        Most may be held already, so the table grows by those that turn out to be new.
+        """
+        while len(first):
+            room = len(self.counts) // 2 - self.used
+            if room <= len(self.counts) // 16:
+                held = np.flatnonzero(self.counts)
+                old = self.first[held], self.last[held], self.counts[held]
+                self.__init__(2 * len(self.counts))
+                self._place(*old)
+            else:
+                self._place(first[:room], last[:room], counts[:room])
+                first, last, counts = first[room:], last[room:], counts[room:]
+
+    def _place(self, first: np.ndarray, last: np.ndarray, counts: np.ndarray) -> None:
+        """Add to the counts of sequences for which there is room."""
         mask = np.uint64(len(self.counts) - 1)
         keys = mix(first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + last.view(np.uint64))
         slots = (keys & mask).astype(np.int64)

@@ -158,7 +158,8 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
     held: dict[str, list[str]] = {}
     size = 0
     for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+        # One text at a time: as Python strings, all texts of a batch take up to four times its room.
+        for lang, text in ((lang.as_py(), text.as_py()) for lang, text in zip(batch["lang"], batch["text"])):
             lang, text, start = "und" if lang is None else lang, text or "", 0
             while len(text) - start > CHUNK_CHARS and (cut := _SEPARATORS.search(text, start + CHUNK_CHARS)):
                 yield lang, text[start : cut.start()]

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from epiframe.llm.phrase_trie import PhraseTrie, distinct
+from epiframe.llm.phrase_trie import HashTable, PhraseTrie, distinct
 from epiframe.llm.phrases import Vocabulary, collocations, runs
 
 SCHEMA = "doc_id bigint, text string, lang string, rank string"
@@ -32,6 +32,16 @@ def test_trie_counts_whatever_it_spills():
     assert found == expected and trie.entries == 0
 
 
+def test_a_table_does_not_grow_by_sequences_that_it_holds():
+    table, first = HashTable(), np.arange(1, 1301)
+    table.add(first, first, first)
+    slots = len(table.counts)
+    for _ in range(9):
+        table.add(first, first, first)
+    assert len(table.counts) == slots and table.used == 1300
+    assert [column.tolist() for column in table.entries()] == [first.tolist(), first.tolist(), (10 * first).tolist()]
+
+
 def test_a_run_sends_one_row_to_each_partition():
     names, trie = Vocabulary(), PhraseTrie(burst=50)
     ids = names.ids(" ".join(f"w{i}" for i in range(300)))
