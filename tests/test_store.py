@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiframe.indicator_sql import SITUATION_SQL
+from epiframe.operators.keys import partitions_for
 from epiframe.plans import indicators, publish
 from epiframe.plans.context import CaseData
 from epiframe.plans.ingest import RejectedLinesError
@@ -224,3 +225,15 @@ def test_tables_of_one_job_switch_together(spark, store, monkeypatch):
         publish.delete_rows(store, "districts", F.col("district_id") == 11000)
     later = TableStore.open(spark, store.root)
     assert {name: later.table(name).count() for name in before} == before
+
+
+def test_large_tables_are_joined_in_more_partitions(spark):
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    with partitions_for(spark, 4000, rows_per_partition=100):
+        assert spark.conf.get(name) == "40"
+    with partitions_for(spark, 300, rows_per_partition=100):
+        assert spark.conf.get(name) == usual
+    with pytest.raises(ValueError), partitions_for(spark, 4000, rows_per_partition=100):
+        raise ValueError
+    assert spark.conf.get(name) == usual
