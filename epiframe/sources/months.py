@@ -15,12 +15,13 @@ def write_by_month(facts: DataFrame, path: str, date: str = "report_date") -> No
     """Write ``facts`` to a new folder, one sub-folder for each month of ``date``.
 
     Rows are spread within a month by their other values, so a month with most of the rows is
-    written by several tasks. Rows without a date are stored too, in a folder of their own.
+    written by several tasks. A task sorts its rows by month, so Spark is asked to divide large
+    partitions (``spark.sql.adaptive.advisoryPartitionSizeInBytes``). Rows without a date are stored too, in a folder of their own.
     """
     others = [c for c in facts.columns if c != date]
     files = F.pmod(F.xxhash64(*others), F.lit(8))
-    dated = facts.withColumn(MONTH, F.trunc(date, "month"))
-    dated.repartition(MONTH, files).write.partitionBy(MONTH).mode("errorifexists").parquet(path)
+    dated = facts.withColumn(MONTH, F.trunc(date, "month")).withColumn("_file", files)
+    dated.hint("rebalance", F.col(MONTH), F.col("_file")).drop("_file").write.partitionBy(MONTH).mode("errorifexists").parquet(path)
 
 
 def read_months(

@@ -69,6 +69,24 @@ def test_a_date_range_reads_only_its_months(spark, tmp_path):
     assert files == {"2020-04", "2020-05", "2020-06"}
 
 
+def test_a_large_part_of_a_month_is_divided_before_it_is_sorted(spark, tmp_path):
+    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    usual = [spark.conf.get(name) for name in names]
+    reports = spark.range(0, 40_000, 1, 8).selectExpr("id as report_id", "date'2020-04-01' as report_date", *[
+        f"{column} as {name}" for name, column in (("district_id", "1"), ("group_id", "'a'"), ("cases", "rand(1)"))
+    ])
+    try:
+        for name, value in zip(names, ("1", "64k")):
+            spark.conf.set(name, value)
+        write_by_month(reports, str(tmp_path / "months"))
+    finally:
+        for name, value in zip(names, usual):
+            spark.conf.set(name, value)
+    stored = read_months(spark, str(tmp_path / "months"))
+    assert stored.select(F.input_file_name()).distinct().count() > 3
+    assert stored.select("report_id").distinct().count() == stored.count() == 40_000
+
+
 def test_only_batches_that_hold_an_id_are_named(spark):
     def ids(numbers):
         return spark.createDataFrame([(i,) for i in numbers], "object_id bigint")
