@@ -8,6 +8,7 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from epiframe.indicator_sql import SITUATION_SQL
 from epiframe.operators.keys import partitions_for
@@ -237,3 +238,19 @@ def test_large_tables_are_joined_in_more_partitions(spark):
     with pytest.raises(ValueError), partitions_for(spark, 4000, rows_per_partition=100):
         raise ValueError
     assert spark.conf.get(name) == usual
+
+
+def test_rows_are_added_and_deleted_in_as_many_partitions_as_the_tables_need(spark, monkeypatch):
+    name, seen = "spark.sql.shuffle.partitions", []
+    usual = spark.conf.get(name)
+    monkeypatch.setattr(publish, "partitions_for", lambda session, rows: partitions_for(session, rows, 1))
+    store = TableStore.in_shared_folder(spark)
+    days = StructType([StructField("day", LongType())])
+    store.create_tables([TableSpec("days", days, ("day",)), TableSpec("notes", days, ("day",), {("day",): ("days", ("day",), "cascade")})])
+    store.append("days", spark.range(30).toDF("day"))
+    stage = store.stage
+    monkeypatch.setattr(store, "stage", lambda *given: seen.append(spark.conf.get(name)) or stage(*given))
+    assert publish.insert_rows(store, "notes", spark.range(20, 40).selectExpr("id as day", "id as line_no"), "line_no") == 10
+    assert seen == ["30"]
+    assert publish.delete_rows(store, "days", F.col("day") >= 25) == {"days": 5, "notes": 5}
+    assert spark.conf.get(name) == usual
