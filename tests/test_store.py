@@ -240,6 +240,19 @@ def test_large_tables_are_joined_in_more_partitions(spark):
     assert spark.conf.get(name) == usual
 
 
+def test_partitions_of_large_tables_are_not_put_together_without_bound(spark):
+    # Hashes don't compress, so these 600,000 rows take some 17 MB on disk.
+    rows = spark.range(600_000).select("id", F.xxhash64("id").alias("a"), F.xxhash64(F.col("id") + 1).alias("b"), F.rand(1).alias("c"))
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual = spark.conf.get(name)
+    with partitions_for(spark, 600_000, rows_per_partition=20_000, joined_size="1m"):
+        dealt = rows.repartition("id").groupBy(F.spark_partition_id())
+        per_task = dealt.agg(F.count("id").alias("count"), F.max("a"), F.max("b"), F.max("c")).collect()
+    assert sum(r["count"] for r in per_task) == 600_000
+    assert max(r["count"] for r in per_task) <= 60_000
+    assert spark.conf.get(name) == usual
+
+
 def test_rows_are_added_and_deleted_in_as_many_partitions_as_the_tables_need(spark, monkeypatch):
     name, seen = "spark.sql.shuffle.partitions", []
     usual = spark.conf.get(name)
